@@ -1,0 +1,33 @@
+"""Joins against small reference tables.
+
+A lookup side is broadcast only after its row count has been checked against
+a bound; beyond the bound the join is left to Spark's shuffle strategies
+(with AQE free to switch at run time). The check is a bounded action: it
+reads at most ``max_rows + 1`` rows of the lookup side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup side, in rows, that is ever broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only when it is small."""
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
