@@ -477,3 +477,73 @@ def daily_warehouse_run(spark, data_dir, out_dir=None, as_of=None, run_time=None
 def daily_extract(spark, data_dir):
     """The extract the daily run gates: every delivered bar with its sector."""
     return extract(read_feed(spark, data_dir), read_meta(spark, data_dir))
+
+
+# ── text extracts ──────────────────────────────────────────────────────────
+
+
+def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.FEED_LINES).parquet(table(data_dir, "feed_lines"))
+
+
+def _classified(spark, data_dir):
+    from quantlake.sources.feed_lines import classify_lines
+
+    return classify_lines(read_feed_lines(spark, data_dir))
+
+
+def _write_rejects(spark, data_dir, out_dir, run_time):
+    from quantlake.sources.feed_lines import rejected_lines
+
+    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
+    folder = sinks.run_folder(f"{lake_root(spark, data_dir, out_dir)}/quarantine",
+                              "feed_lines", run_time)
+    rejected_lines(_classified(spark, data_dir)).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def feed_lines_parse(spark, data_dir, out_dir=None, run_time=None):
+    """Typed bars parsed from the text extracts; bad lines go to quarantine."""
+    from quantlake.sources.feed_lines import parsed_bars
+
+    _write_rejects(spark, data_dir, out_dir, run_time)
+    return parsed_bars(_classified(spark, data_dir))
+
+
+def feed_lines_rejects(spark, data_dir, out_dir=None, run_time=None):
+    """The quarantined extract lines with their reason, read back."""
+    return spark.read.parquet(_write_rejects(spark, data_dir, out_dir, run_time))
+
+
+def union_feeds(spark, data_dir):
+    """Structured deliveries and parsed text extracts in one raw bar table."""
+    from quantlake.sources.feed_lines import parsed_bars
+    from quantlake.sources.feed_lines import union_feeds as _union
+
+    return _union(raw_bars(spark, data_dir), parsed_bars(_classified(spark, data_dir)))
+
+
+# ── universes ──────────────────────────────────────────────────────────────
+
+
+def read_universes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.UNIVERSES).parquet(table(data_dir, "universes"))
+
+
+def trading_calendar(spark, data_dir):
+    """Each universe's lookback window of weekdays before its as_of date."""
+    from quantlake.sources.universes import trading_calendar as _calendar
+
+    return _calendar(read_universes(spark, data_dir))
+
+
+def universe_extract(spark, data_dir, out_dir=None, run_time=None):
+    """Current bars of each universe inside its window; raw audit written."""
+    from quantlake.sources.universes import universe_extract as _extract
+
+    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
+    extracted = _extract(read_universes(spark, data_dir), current(spark, data_dir),
+                         read_meta(spark, data_dir))
+    sinks.save_raw_audit(extracted, f"{lake_root(spark, data_dir, out_dir)}/raw/universes",
+                         run_time)
+    return extracted
