@@ -547,3 +547,26 @@ def universe_extract(spark, data_dir, out_dir=None, run_time=None):
     sinks.save_raw_audit(extracted, f"{lake_root(spark, data_dir, out_dir)}/raw/universes",
                          run_time)
     return extracted
+
+
+# ── streaming ──────────────────────────────────────────────────────────────
+
+
+def bar_feed_stream_upsert(spark, data_dir, out_dir=None):
+    """Stream the feed into the keyed bars table; return the table.
+
+    The stream's progress and state live under the session's checkpoint
+    folder, in a folder tied to the table's location, so running this again
+    on the same table resumes instead of starting over.
+    """
+    import hashlib
+
+    from quantlake.session import checkpoint_root
+    from quantlake.streaming.upsert import run_bar_upsert
+
+    table_path = f"{lake_root(spark, data_dir, out_dir)}/stream/bars"
+    key = hashlib.sha1(table_path.encode("utf-8")).hexdigest()[:16]
+    checkpoint = f"{checkpoint_root(spark)}/quantlake/bar_feed_upsert/{key}"
+    # A glob names the feed's files inside the input folder.
+    source = f"{data_dir.rstrip('/')}/bar_feed*.parquet"
+    return run_bar_upsert(spark, source, table_path, checkpoint)
