@@ -31,10 +31,18 @@ def whole(partition: str = "ticker") -> WindowSpec:
     return Window.partitionBy(partition)
 
 
-def rolling(func, c, n: int, w: WindowSpec, min_count: int | None = None) -> Column:
+def rolling(func, c, n: int, w: WindowSpec, min_count: int | None = None,
+            ready: Column | None = None) -> Column:
     """``func`` over the last n rows, NULL until the frame holds ``min_count``
-    non-null inputs (n by default)."""
+    non-null inputs (n by default).
+
+    ``ready`` replaces the counting guard when the caller knows from the row
+    position when the frame is full (an input that is never NULL), which
+    saves one sliding aggregate per value.
+    """
     c = F.col(c) if isinstance(c, str) else c
     frame = trailing(w, n)
-    need = n if min_count is None else min_count
-    return F.when(F.count(c).over(frame) >= need, func(c).over(frame))
+    if ready is None:
+        need = n if min_count is None else min_count
+        ready = F.count(c).over(frame) >= need
+    return F.when(ready, func(c).over(frame))

@@ -492,35 +492,36 @@ def _classified(spark, data_dir):
     return classify_lines(read_feed_lines(spark, data_dir))
 
 
-def _write_rejects(spark, data_dir, out_dir, run_time):
-    from quantlake.sources.feed_lines import rejected_lines
+def _store_lines(spark, data_dir, out_dir, run_time):
+    from quantlake.sources.feed_lines import store_classified
 
     _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
-    folder = sinks.run_folder(f"{lake_root(spark, data_dir, out_dir)}/quarantine",
-                              "feed_lines", run_time)
-    rejected_lines(_classified(spark, data_dir)).write.mode("errorifexists").parquet(folder)
-    return folder
+    folder = sinks.run_folder(f"{lake_root(spark, data_dir, out_dir)}/feed_lines",
+                              "classified", run_time)
+    return store_classified(read_feed_lines(spark, data_dir), folder)
 
 
 def feed_lines_parse(spark, data_dir, out_dir=None, run_time=None):
     """Typed bars parsed from the text extracts; bad lines go to quarantine."""
-    from quantlake.sources.feed_lines import parsed_bars
+    from quantlake.sources.feed_lines import read_classified
 
-    _write_rejects(spark, data_dir, out_dir, run_time)
-    return parsed_bars(_classified(spark, data_dir))
+    return read_classified(spark, _store_lines(spark, data_dir, out_dir, run_time), "parsed")
 
 
 def feed_lines_rejects(spark, data_dir, out_dir=None, run_time=None):
     """The quarantined extract lines with their reason, read back."""
-    return spark.read.parquet(_write_rejects(spark, data_dir, out_dir, run_time))
+    from quantlake.sources.feed_lines import read_classified
+
+    return read_classified(spark, _store_lines(spark, data_dir, out_dir, run_time), "rejected")
 
 
-def union_feeds(spark, data_dir):
+def union_feeds(spark, data_dir, out_dir=None, run_time=None):
     """Structured deliveries and parsed text extracts in one raw bar table."""
-    from quantlake.sources.feed_lines import parsed_bars
+    from quantlake.sources.feed_lines import read_classified
     from quantlake.sources.feed_lines import union_feeds as _union
 
-    return _union(raw_bars(spark, data_dir), parsed_bars(_classified(spark, data_dir)))
+    folder = _store_lines(spark, data_dir, out_dir, run_time)
+    return _union(raw_bars(spark, data_dir), read_classified(spark, folder, "parsed"))
 
 
 # ── universes ──────────────────────────────────────────────────────────────

@@ -73,7 +73,8 @@ def add_features(
     """Add the 30 feature columns to gated bars.
 
     ``bars`` needs ticker, date, open, high, low, close and volume with unique
-    (ticker, date); other columns pass through.
+    (ticker, date) and, as gated bars have, no NULL close or volume; other
+    columns pass through.
     """
     w = by_ticker()
     close, open_, high, low = F.col("close"), F.col("open"), F.col("high"), F.col("low")
@@ -113,24 +114,43 @@ def add_features(
 
     r = F.col("daily_return")
     tp_vol = F.col("typical_price") * volume
+    # Gated bars never lack a close or a volume and only the first bar lacks a
+    # return, so the warm-up guards follow from the row position alone.
+    row = F.col(ROW_INDEX)
+
+    def bars_ready(n: int) -> Column:
+        return row >= n - 1
+
+    def returns_ready(n: int) -> Column:
+        return row >= n
+
     # Every (ticker | date) window first: they share the sort of row_number.
     df = df.withColumns(
         {
-            "sma_10": rolling(F.avg, close, 10, w),
-            "sma_20": rolling(F.avg, close, 20, w),
-            "sma_50": rolling(F.avg, close, 50, w, min_count=30),
-            "vol_20d": rolling(F.stddev_samp, r, 20, w) * F.lit(SQRT_252),
+            "sma_10": rolling(F.avg, close, 10, w, ready=bars_ready(10)),
+            "sma_20": rolling(F.avg, close, 20, w, ready=bars_ready(20)),
+            "sma_50": rolling(F.avg, close, 50, w, ready=bars_ready(30)),
+            "vol_20d": rolling(F.stddev_samp, r, 20, w, ready=returns_ready(20))
+            * F.lit(SQRT_252),
             "vwap_20d": round_to(
-                safe_div(rolling(F.sum, tp_vol, 20, w), rolling(F.sum, volume, 20, w)), 4
+                safe_div(
+                    rolling(F.sum, tp_vol, 20, w, ready=bars_ready(20)),
+                    rolling(F.sum, volume, 20, w, ready=bars_ready(20)),
+                ),
+                4,
             ),
-            "_close_sd20": rolling(F.stddev_samp, close, 20, w),
+            "_close_sd20": rolling(F.stddev_samp, close, 20, w, ready=bars_ready(20)),
             "return_zscore": round_to(
-                safe_div(r - rolling(F.avg, r, 30, w), rolling(F.stddev_samp, r, 30, w)), 3
+                safe_div(
+                    r - rolling(F.avg, r, 30, w, ready=returns_ready(30)),
+                    rolling(F.stddev_samp, r, 30, w, ready=returns_ready(30)),
+                ),
+                3,
             ),
             "volume_zscore": round_to(
                 safe_div(
-                    volume - rolling(F.avg, volume, 30, w),
-                    rolling(F.stddev_samp, volume, 30, w),
+                    volume - rolling(F.avg, volume, 30, w, ready=bars_ready(30)),
+                    rolling(F.stddev_samp, volume, 30, w, ready=bars_ready(30)),
                 ),
                 3,
             ),
