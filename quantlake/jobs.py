@@ -542,9 +542,13 @@ def universe_extract(spark, data_dir, out_dir=None, run_time=None):
     """Current bars of each universe inside its window; raw audit written."""
     from quantlake.sources.universes import universe_extract as _extract
 
+    from quantlake.session import checkpoint_root
+
     _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
+    checkpoint_root(spark)
+    # Computed once: the two audit files and the result read the checkpoint.
     extracted = _extract(read_universes(spark, data_dir), current(spark, data_dir),
-                         read_meta(spark, data_dir))
+                         read_meta(spark, data_dir)).checkpoint()
     sinks.save_raw_audit(extracted, f"{lake_root(spark, data_dir, out_dir)}/raw/universes",
                          run_time)
     return extracted
@@ -557,17 +561,15 @@ def bar_feed_stream_upsert(spark, data_dir, out_dir=None):
     """Stream the feed into the keyed bars table; return the table.
 
     The stream's progress and state live under the session's checkpoint
-    folder, in a folder tied to the table's location, so running this again
-    on the same table resumes instead of starting over.
+    folder, in a folder named by the id stored with the table, so running
+    this again on the same table resumes instead of starting over.
     """
-    import hashlib
-
     from quantlake.session import checkpoint_root
-    from quantlake.streaming.upsert import run_bar_upsert
+    from quantlake.streaming.upsert import run_bar_upsert, stream_identity
 
     table_path = f"{lake_root(spark, data_dir, out_dir)}/stream/bars"
-    key = hashlib.sha1(table_path.encode("utf-8")).hexdigest()[:16]
-    checkpoint = f"{checkpoint_root(spark)}/quantlake/bar_feed_upsert/{key}"
+    ident = stream_identity(spark, table_path)
+    checkpoint = f"{checkpoint_root(spark)}/quantlake/bar_feed_upsert/{ident}"
     # A glob names the feed's files inside the input folder.
     source = f"{data_dir.rstrip('/')}/bar_feed*.parquet"
     return run_bar_upsert(spark, source, table_path, checkpoint)

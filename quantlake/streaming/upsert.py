@@ -20,6 +20,9 @@ same key, so older deliveries arriving late never win.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,10 +78,30 @@ def start_bar_upsert(
 
 def read_upserted_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed bars table: one row per (ticker, date), its latest delivery."""
-    segments = spark.read.parquet(table_path).drop("batch_id")
+    segments = spark.read.schema(schemas.RAW_BARS).parquet(table_path).drop("batch_id")
     return current_bars(segments).select(*schemas.RAW_BARS.fieldNames())
 
 
+def stream_identity(spark: SparkSession, table_path: str) -> str:
+    """The id of the stream that owns ``table_path``, created with the table.
+
+    The id names the stream's checkpoint folder, so a table and its progress
+    always belong together: if the table is gone, a new id (and so a fresh
+    checkpoint) starts the stream over instead of resuming into nothing.
+    """
+    marker = f"{table_path.rstrip('/')}/_stream_id"
+    try:
+        row = spark.read.text(marker).first()
+        if row is not None and row[0]:
+            return row[0].strip()
+    except AnalysisException:
+        pass
+    ident = uuid.uuid4().hex
+    spark.createDataFrame([(ident,)], "value string").coalesce(1).write.mode(
+        "overwrite").text(marker)
+    return ident
+
+
 def run_bar_upsert(
     spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, **kwargs
 ) -> DataFrame:
