@@ -418,9 +418,17 @@ def staging_csv_sink(spark, data_dir, out_dir=None, run_time=None):
 
 
 def _load(spark, data_dir, out_dir, run_time):
+    from quantlake.plans.staging import materialize_staging
+
     layout = RunLayout(lake_root(spark, data_dir, out_dir))
-    staged = staging_features(spark, data_dir, out_dir, run_time)
-    wh.load_warehouse(spark, staged, read_meta(spark, data_dir), layout.warehouse, run_time)
+    meta = read_meta(spark, data_dir)
+    staged = materialize_staging(
+        _staging_features(gated(spark, data_dir), meta, run_time),
+        sinks.run_folder(layout.staging, "market_staging", run_time))
+    try:
+        wh.load_warehouse(spark, staged, meta, layout.warehouse, run_time)
+    finally:
+        staged.unpersist()
     return layout
 
 

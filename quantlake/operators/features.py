@@ -48,12 +48,16 @@ ANOMALY_Z = 2.5
 ROW_INDEX = "_row"
 
 
-def rsi_class(rsi) -> Column:
-    """Label of an RSI value; NULL outside (0, 100] and for NULL."""
+def rsi_class(rsi, textbook: bool = False) -> Column:
+    """Label of an RSI value; NULL outside (0, 100] and for NULL.
+
+    With ``textbook`` the first class is closed at 0, so an RSI of 0 is
+    'oversold'.
+    """
     rsi = F.col(rsi) if isinstance(rsi, str) else rsi
     expr = None
     for label, lo, hi in RSI_CLASSES:
-        cond = (rsi > lo) & (rsi <= hi)
+        cond = ((rsi >= lo) if textbook and lo == 0.0 else (rsi > lo)) & (rsi <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 
@@ -69,9 +73,14 @@ def add_features(
     ema_spans: tuple[int, int] = (12, 26),
     rsi_period: int = 14,
     keep_row_index: bool = False,
+    textbook: bool = False,
 ) -> DataFrame:
     """Add the 30 feature columns to gated bars.
 
+    By default RSI follows the job this library reproduces: a series that
+    never fell has RSI 0 and no class. ``textbook=True`` gives the usual 100
+    and closes the first class at 0.
+
     ``bars`` needs ticker, date, open, high, low, close and volume with unique
     (ticker, date) and, as gated bars have, no NULL close or volume; other
     columns pass through.
@@ -181,8 +190,9 @@ def add_features(
         # A loss too old to register in the decayed sum leaves L positive but
         # negligible next to any gain, which reads as RSI 100.
         .when((loss == 0) & F.col("_had_loss") & (gain > 0), F.lit(100.0))
-        # No loss at all: the average loss is read as infinite, so RSI is 0.
-        .when(loss == 0, F.lit(0.0))
+        # No loss at all: the average loss is read as infinite, so RSI is 0
+        # (100 by the textbook definition).
+        .when(loss == 0, F.lit(100.0 if textbook else 0.0))
         .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss))
     )
     df = df.withColumns({"macd": ema_fast - ema_slow, "rsi_14": round_to(rsi_raw, 2)})
@@ -191,7 +201,7 @@ def add_features(
         {
             "above_sma20": above(close, F.col("sma_20")),
             "above_sma50": above(close, F.col("sma_50")),
-            "rsi_signal": rsi_class("rsi_14"),
+            "rsi_signal": rsi_class("rsi_14", textbook),
             "bb_mid": F.col("sma_20"),
             "bb_upper": F.col("sma_20") + F.lit(2.0) * sd,
             "bb_lower": F.col("sma_20") - F.lit(2.0) * sd,

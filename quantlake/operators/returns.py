@@ -25,26 +25,32 @@ RETURN_SUMMARY_COLUMNS = (
 )
 
 
-def add_growth(features: DataFrame) -> DataFrame:
-    """Add ``growth`` and ``drawdown``; both NULL on a ticker's first bar."""
+def add_growth(features: DataFrame, textbook: bool = False) -> DataFrame:
+    """Add ``growth`` and ``drawdown``; both NULL on a ticker's first bar.
+
+    ``textbook=True`` starts the peak at the first close (growth 1), so a fall
+    from the first close counts as a drawdown.
+    """
     run = running(by_ticker())
     r = F.col("daily_return")
     df = features.withColumn(
         "growth", F.when(r.isNotNull(), F.product(F.lit(1.0) + r).over(run))
     )
     peak = F.max("growth").over(run)
+    if textbook:
+        peak = F.when(peak < 1.0, F.lit(1.0)).otherwise(peak)
     return df.withColumn(
         "drawdown", F.when(F.col("growth").isNotNull(), (F.col("growth") - peak) / peak)
     )
 
 
-def return_summary(features: DataFrame) -> DataFrame:
+def return_summary(features: DataFrame, textbook: bool = False) -> DataFrame:
     """One row per ticker: the return, risk and win-rate statistics.
 
     Every ticker appears, even with a single bar (then Sharpe is 0, the day
     counts are 0 and everything else is NULL).
     """
-    df = add_growth(features)
+    df = add_growth(features, textbook)
     r = F.col("daily_return")
     agg = df.groupBy("ticker").agg(
         F.avg(r).alias("_mean"),

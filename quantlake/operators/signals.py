@@ -45,25 +45,32 @@ def latest_rows(features: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_values(latest: DataFrame) -> DataFrame:
+def _snapshot_values(latest: DataFrame, textbook: bool = False) -> DataFrame:
     macd = F.col("macd")
+    if textbook:
+        rsi, macd_out, pct_b = round_to("rsi_14", 2), round_to(macd, 4), round_to("bb_pct_rank", 4)
+    else:
+        rsi = F.when(F.col("rsi_14") != 0, round_to("rsi_14", 2))
+        macd_out = F.when(F.abs(macd) > TIE_TOLERANCE, round_to(macd, 4))
+        pct_b = F.when(F.col("bb_pct_rank") != 0, round_to("bb_pct_rank", 4))
     return latest.select(
         "ticker",
         F.col("date").alias("latest_date"),
         round_to("close", 4).alias("latest_close"),
-        F.when(F.col("rsi_14") != 0, round_to("rsi_14", 2)).alias("latest_rsi"),
+        rsi.alias("latest_rsi"),
         F.col("rsi_signal"),
-        F.when(F.abs(macd) > TIE_TOLERANCE, round_to(macd, 4)).alias("latest_macd"),
-        F.when(F.col("bb_pct_rank") != 0, round_to("bb_pct_rank", 4)).alias("bb_pct_rank"),
+        macd_out.alias("latest_macd"),
+        pct_b.alias("bb_pct_rank"),
         F.col("macd").alias("_macd"),
         F.col("bb_pct_rank").alias("_pct_b"),
         "anomaly_days",
     )
 
 
-def latest_snapshot(features: DataFrame) -> DataFrame:
-    """Newest close, RSI and class, MACD and %B per ticker; zeros stored as NULL."""
-    return _snapshot_values(latest_rows(features)).select(*SNAPSHOT_COLUMNS)
+def latest_snapshot(features: DataFrame, textbook: bool = False) -> DataFrame:
+    """Newest close, RSI and class, MACD and %B per ticker; zeros stored as NULL
+    (kept as 0 with ``textbook=True``)."""
+    return _snapshot_values(latest_rows(features), textbook).select(*SNAPSHOT_COLUMNS)
 
 
 def macd_signal_expr(macd) -> "F.Column":
@@ -71,9 +78,12 @@ def macd_signal_expr(macd) -> "F.Column":
     return F.when(macd > TIE_TOLERANCE, F.lit("bullish")).otherwise(F.lit("bearish"))
 
 
-def bb_signal_expr(pct_b) -> "F.Column":
+def bb_signal_expr(pct_b, textbook: bool = False) -> "F.Column":
+    """Bollinger signal of a %B value. A missing %B reads as 0.5; so does an
+    exact 0 unless ``textbook`` (then 0 is oversold)."""
     pct_b = F.col(pct_b) if isinstance(pct_b, str) else pct_b
-    p = F.when(pct_b.isNull() | (pct_b == 0), F.lit(0.5)).otherwise(pct_b)
+    missing = pct_b.isNull() if textbook else (pct_b.isNull() | (pct_b == 0))
+    p = F.when(missing, F.lit(0.5)).otherwise(pct_b)
     return (
         F.when(p > 0.8, F.lit("overbought"))
         .when(p < 0.2, F.lit("oversold"))
@@ -81,11 +91,12 @@ def bb_signal_expr(pct_b) -> "F.Column":
     )
 
 
-def signal_table(features: DataFrame) -> DataFrame:
+def signal_table(features: DataFrame, textbook: bool = False) -> DataFrame:
     """The per-ticker signal table (without the load stamp)."""
-    snap = _snapshot_values(latest_rows(features))
+    snap = _snapshot_values(latest_rows(features), textbook)
     snap = snap.withColumns(
-        {"macd_signal": macd_signal_expr("_macd"), "bb_signal": bb_signal_expr("_pct_b")}
+        {"macd_signal": macd_signal_expr("_macd"),
+         "bb_signal": bb_signal_expr("_pct_b", textbook)}
     )
     votes = (
         F.when(F.col("rsi_signal").isin("neutral", "strong"), 1).otherwise(0)

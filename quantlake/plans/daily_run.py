@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quantlake.operators.gate import gated_bars
 from quantlake.operators.quality import enforce_gate, quality_report
 from quantlake.operators.sector import sector_lookup
-from quantlake.plans.staging import read_staging, staging_features, write_staging
+from quantlake.plans.staging import materialize_staging, staging_features
 from quantlake.plans.warehouse import load_warehouse, row_counts
 from quantlake.sources.bar_feed import cast_types, current_bars
 from quantlake.sources.sinks import run_folder, save_raw_audit, save_staging_csv
@@ -69,9 +69,12 @@ def run_daily_warehouse(
     enforce_gate(quality_report(raw, as_of))
 
     staging = staging_features(gated_bars(current_bars(raw)), meta, run_time)
-    staging_path = write_staging(staging, run_folder(layout.staging, "market_staging", run_time))
-    staged = read_staging(spark, staging_path)
-    if write_staging_csv:
-        save_staging_csv(staged, layout.staging, run_time)
-    load_warehouse(spark, staged, meta, layout.warehouse, run_time)
+    staged = materialize_staging(
+        staging, run_folder(layout.staging, "market_staging", run_time))
+    try:
+        if write_staging_csv:
+            save_staging_csv(staged, layout.staging, run_time)
+        load_warehouse(spark, staged, meta, layout.warehouse, run_time)
+    finally:
+        staged.unpersist()
     return row_counts(spark, layout.warehouse)

@@ -12,7 +12,8 @@ it instead of recomputing the features.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import PIPELINE_VERSION, schemas
@@ -36,6 +37,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    try:
+        spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(table_path(root, name))
+        return True
+    except AnalysisException:
+        return False
+
+
+def create_warehouse_schema(spark: SparkSession, root: str) -> list[str]:
+    """Create each of the five tables, empty with its declared schema, if absent.
+
+    Returns the names of the tables created; existing tables are left alone.
+    """
+    created = []
+    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
+        if not table_exists(spark, root, name):
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(
+                table_path(root, name))
+            created.append(name)
+    return created
+
+
 def stamp(df: DataFrame, run_time, column: str = "loaded_at") -> DataFrame:
     return df.withColumn(column, F.lit(run_time).cast("timestamp"))
 
@@ -63,7 +86,8 @@ def build_tables(staging: DataFrame, meta: DataFrame, run_time) -> dict[str, Dat
 def load_warehouse(
     spark: SparkSession, staging: DataFrame, meta: DataFrame, root: str, run_time
 ) -> dict[str, str]:
-    """Replace the five tables; return their paths."""
+    """Create absent tables, then replace all five; return their paths."""
+    create_warehouse_schema(spark, root)
     return {
         name: replace_table(df, root, name)
         for name, df in build_tables(staging, meta, run_time).items()
@@ -87,18 +111,22 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     """The closing summary as rows: table sizes, top five Sharpe, signal board.
 
-    Columns: section, position, name, line. ``line`` is the human-readable
-    text of the row.
+    Columns: section, position, name, line. ``position`` is the table's place
+    in the load order or the Sharpe rank (NULL on the board, which is ordered
+    by ticker); ``line`` is the human-readable text of the row.
     """
+    order = F.array(*[F.lit(t) for t in schemas.WAREHOUSE_TABLES])
     counts = row_counts(spark, root).select(
         F.lit("row_counts").alias("section"),
-        F.lit(None).cast("int").alias("position"),
+        F.array_position(order, F.col("table_name")).cast("int").alias("position"),
         F.col("table_name").alias("name"),
         F.format_string("%-28s %,d rows", F.col("table_name"), F.col("row_count")).alias("line"),
     )
+    # The window ranks the five rows left after the top-k, so it stays tiny.
+    rank = F.row_number().over(Window.orderBy(F.col("sharpe_ratio").desc(), "ticker"))
     top = top_by_sharpe(read_table(spark, root, "analytics_returns")).select(
         F.lit("top_sharpe").alias("section"),
-        F.lit(None).cast("int").alias("position"),
+        rank.cast("int").alias("position"),
         F.col("ticker").alias("name"),
         F.format_string(
             "%s  Sharpe=%.2f  Return=%.2f%%  WinRate=%.1f%%  AnnVol=%.2f%%",

@@ -153,3 +153,36 @@ ANALYTICS_SIGNALS = T.StructType(
 ROW_COUNTS = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
+
+
+_INT_FACT_COLUMNS = {
+    "is_up_day", "is_price_anomaly", "is_volume_anomaly", "is_any_anomaly",
+    "above_sma20", "above_sma50",
+}
+_TEXT_FACT_COLUMNS = {"ticker", "rsi_signal", "pipeline_version"}
+
+
+def _fact_type(name: str) -> T.DataType:
+    if name in _TEXT_FACT_COLUMNS:
+        return T.StringType()
+    if name in _INT_FACT_COLUMNS:
+        return T.IntegerType()
+    if name == "date":
+        return T.DateType()
+    if name == "volume":
+        return T.LongType()
+    if name == "loaded_at":
+        return T.TimestampType()
+    return T.DoubleType()
+
+
+FACT_DAILY_PRICES = T.StructType([T.StructField(c, _fact_type(c)) for c in FACT_COLUMNS])
+
+#: Declared schema of each warehouse table.
+WAREHOUSE_SCHEMAS = {
+    "fact_daily_prices": FACT_DAILY_PRICES,
+    "dim_tickers": DIM_TICKERS,
+    "analytics_returns": ANALYTICS_RETURNS,
+    "analytics_sector": ANALYTICS_SECTOR,
+    "analytics_signals": ANALYTICS_SIGNALS,
+}

@@ -135,3 +135,14 @@ def test_later_bars_never_change_earlier_features(spark):
     short = add_features(bars(spark, {"T": closes[:60]})).select(*cols).orderBy("date").collect()
     full = add_features(bars(spark, {"T": closes})).select(*cols).orderBy("date").limit(60)
     assert [tuple(r) for r in full.collect()] == [tuple(r) for r in short]
+
+
+def test_textbook_conventions(spark):
+    rising = add_features(bars(spark, {"T": [101.0 + i for i in range(20)]}), textbook=True)
+    last = rising.orderBy(F.col("date").desc()).first()
+    assert last["rsi_14"] == 100.0 and last["rsi_signal"] == "overbought"
+    s = return_summary(add_features(bars(spark, {"T": [100.0, 50.0, 60.0]})), textbook=True).first()
+    assert s["max_drawdown_pct"] == pytest.approx(-50.0)
+    crash = add_features(bars(spark, {"T": [100.0] * 39 + [80.0]}))
+    sig = signal_table(crash, textbook=True).first()
+    assert sig["bb_pct_rank"] == 0.0 and sig["bb_signal"] == "oversold"

@@ -72,3 +72,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch_dir):
     build_lake(spark, feed, meta, full, run_time)
     for name in schemas.WAREHOUSE_TABLES + ("current_bars",):
         assert _table_rows(spark, inc, name) == _table_rows(spark, full, name), name
+
+
+def test_schema_is_created_once_and_loads_keep_it(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    assert wh.create_warehouse_schema(spark, root) == list(schemas.WAREHOUSE_SCHEMAS)
+    assert wh.create_warehouse_schema(spark, root) == []
+    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
+        assert wh.read_table(spark, root, name).count() == 0
+    staged = jobs.features(spark, sf0001).withColumn("sector", F.lit("S"))
+    wh.load_warehouse(spark, staged, jobs.read_meta(spark, sf0001), root, dt.datetime(2027, 1, 1))
+    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
+        got = wh.read_table(spark, root, name).schema
+        assert [(f.name, f.dataType) for f in got] == [(f.name, f.dataType) for f in schema], name
