@@ -548,14 +548,16 @@ def trading_calendar(spark, data_dir):
 
 def universe_extract(spark, data_dir, out_dir=None, run_time=None):
     """Current bars of each universe inside its window; raw audit written."""
-    from quantlake.sources.universes import universe_extract as _extract
-
     from quantlake.session import checkpoint_root
+    from quantlake.sources.universes import feed_for_universes, universe_members
+    from quantlake.sources.universes import universe_extract as _extract
 
     _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
     checkpoint_root(spark)
+    universes = read_universes(spark, data_dir)
+    feed = feed_for_universes(read_feed(spark, data_dir), universe_members(universes))
     # Computed once: the two audit files and the result read the checkpoint.
-    extracted = _extract(read_universes(spark, data_dir), current(spark, data_dir),
+    extracted = _extract(universes, current_bars(_cast_types(feed)),
                          read_meta(spark, data_dir)).checkpoint()
     sinks.save_raw_audit(extracted, f"{lake_root(spark, data_dir, out_dir)}/raw/universes",
                          run_time)

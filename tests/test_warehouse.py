@@ -85,3 +85,13 @@ def test_schema_is_created_once_and_loads_keep_it(spark, sf0001, scratch_dir):
     for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
         got = wh.read_table(spark, root, name).schema
         assert [(f.name, f.dataType) for f in got] == [(f.name, f.dataType) for f in schema], name
+
+
+def test_universe_extract_pruning_keeps_every_row(spark, odd_dir):
+    from quantlake.sources.universes import universe_extract
+
+    universes = jobs.read_universes(spark, odd_dir)
+    pruned = jobs.universe_extract(spark, odd_dir)
+    plain = universe_extract(universes, jobs.current(spark, odd_dir), jobs.read_meta(spark, odd_dir))
+    assert pruned.count() == plain.count() > 0
+    assert pruned.exceptAll(plain).count() == 0
