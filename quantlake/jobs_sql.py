@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs: what each job returns, stated in DuckDB SQL.
+"""What each job returns, stated as DuckDB SQL.
 
 Each statement reads the input tables as views named after them
 (``bar_feed``, ``ticker_meta``, ``universes``) and computes a job's result
@@ -332,8 +332,8 @@ UNION ALL SELECT 'analytics_signals', count(DISTINCT ticker) FROM gated_bars
 UNION ALL SELECT 'analytics_sector', count(DISTINCT coalesce(m.sector, 'Unknown'))
   FROM gated_bars g LEFT JOIN ticker_meta m ON g.ticker = m.ticker""")
 
-#: Job name -> its reference SQL.
-REFERENCE_SQL = {
+#: Job name -> the SQL statement of its result.
+EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): sql
     for name, sql in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(sql, str)

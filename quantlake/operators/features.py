@@ -77,7 +77,7 @@ def add_features(
 ) -> DataFrame:
     """Add the 30 feature columns to gated bars.
 
-    By default RSI follows the job this library reproduces: a series that
+    By default RSI reads an absent average loss as infinite: a series that
     never fell has RSI 0 and no class. ``textbook=True`` gives the usual 100
     and closes the first class at 0.
 

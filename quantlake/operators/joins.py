@@ -1,4 +1,4 @@
-"""Joins against small reference tables.
+"""Joins against small lookup tables.
 
 A lookup side is broadcast only after its row count has been checked against
 a bound; beyond the bound the join is left to Spark's shuffle strategies

@@ -2,9 +2,9 @@
 
 Growth is one unit invested from a ticker's second bar: the running product
 of one plus each daily return. The drawdown peak is the running maximum of
-growth, so (as in the job this library reproduces) a fall from the very first
-close is not counted. All per-ticker aggregates run on data already
-partitioned by ticker, so they add no shuffle after the features.
+growth, so by default a fall from the very first close is not counted. All
+per-ticker aggregates run on data already partitioned by ticker, so they add
+no shuffle after the features.
 """
 
 from __future__ import annotations

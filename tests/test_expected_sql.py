@@ -1,9 +1,9 @@
-"""Every job with a reference SQL statement agrees with DuckDB's answer."""
+"""Every job with an SQL statement of its result agrees with DuckDB's answer."""
 
 import pytest
 
 from quantlake import jobs
-from quantlake.jobs_sql import REFERENCE_SQL
+from quantlake.jobs_sql import EXPECTED_SQL
 from tests.compare import compare, duckdb_result
 
 ORDERED = {"sorted_bars", "signal_board", "top_sharpe"}
@@ -16,15 +16,15 @@ PER_BAR = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - PER_BAR))
-def test_matches_reference_on_small_scale(spark, sf0001, name):
+@pytest.mark.parametrize("name", sorted(set(EXPECTED_SQL) - PER_BAR))
+def test_matches_expected_sql_on_small_scale(spark, sf0001, name):
     got = getattr(jobs, name)(spark, sf0001).toPandas()
-    expected = duckdb_result(sf0001, REFERENCE_SQL[name])
+    expected = duckdb_result(sf0001, EXPECTED_SQL[name])
     assert compare(got, expected, ordered=name in ORDERED) == []
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     got = getattr(jobs, name)(spark, odd_dir).toPandas()
-    expected = duckdb_result(odd_dir, REFERENCE_SQL[name])
+    expected = duckdb_result(odd_dir, EXPECTED_SQL[name])
     assert compare(got, expected, ordered=name in ORDERED) == []
