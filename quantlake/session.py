@@ -30,6 +30,10 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # A ticker's window partition holds at most one row per weekday of the
+        # date span (under 10,000), so keep it in memory instead of the
+        # spillable buffer used past the 4,096-row default.
+        .config("spark.sql.windowExec.buffer.in.memory.threshold", "16384")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
