@@ -70,3 +70,17 @@ def output_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/") or os.getcwd()
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    A lineage cut that computes the plan once (``Dataset.checkpoint`` on an
+    unpersisted frame computes it twice). The folder is new for every call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/quantlake/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
