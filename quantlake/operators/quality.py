@@ -113,8 +113,13 @@ def short_tickers(raw: DataFrame) -> DataFrame:
 
 
 def _fresh(latest_date: Column, as_of) -> Column:
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {FRESHNESS_DAYS} DAYS")
-    return F.coalesce(latest_date.cast("timestamp") >= cutoff, F.lit(False))
+    """Midnight UTC of ``latest_date`` is at or after ``as_of`` minus 7 days.
+
+    Compared as epoch seconds, so the session time zone plays no part.
+    """
+    midnight = F.unix_date(latest_date).cast("bigint") * F.lit(86400)
+    cutoff = F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.lit(FRESHNESS_DAYS * 86400)
+    return F.coalesce(midnight >= cutoff, F.lit(False))
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
