@@ -42,7 +42,7 @@ from quantlake.plans.staging import read_staging, write_staging
 from quantlake.session import output_root
 from quantlake.sources import sinks
 from quantlake.sources.bar_feed import cast_types as _cast_types
-from quantlake.sources.bar_feed import current_bars, read_bar_feed
+from quantlake.sources.bar_feed import PRICE_VALUE_COLUMNS, current_bars, read_bar_feed
 
 
 # ── inputs and defaults ────────────────────────────────────────────────────
@@ -73,7 +73,9 @@ def gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_features(gated(spark, data_dir))
+    """Gated bars with their features, merged from prices and volume only."""
+    lean = current_bars(raw_bars(spark, data_dir), PRICE_VALUE_COLUMNS)
+    return add_features(_gated_bars(lean))
 
 
 def feed_clock(spark: SparkSession, data_dir: str) -> _dt.datetime:

@@ -38,8 +38,10 @@ def rejection_reason() -> Column:
 
 
 def gated_bars(current: DataFrame) -> DataFrame:
-    """Current bars that pass every row rule."""
-    return current.where(rejection_reason().isNull()).select(*GATED_COLUMNS)
+    """Current bars that pass every row rule (the gated columns present)."""
+    return current.where(rejection_reason().isNull()).select(
+        *[c for c in GATED_COLUMNS if c in current.columns]
+    )
 
 
 def bar_quarantine(current: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from quantlake import schemas
 from quantlake.functions import nan_to_null
 
 _VALUE_COLUMNS = ("open", "high", "low", "close", "volume", "sector", "source")
+#: What the row gate and the features read.
+PRICE_VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
 def read_bar_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +57,7 @@ def cast_types(feed: DataFrame) -> DataFrame:
     return feed.select(*out, *extra)
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
+def current_bars(bars: DataFrame, value_columns=_VALUE_COLUMNS) -> DataFrame:
     """The latest delivery of each (ticker, date).
 
     A hash aggregate on the bar key: Spark combines deliveries map-side before
@@ -63,18 +65,24 @@ def current_bars(bars: DataFrame) -> DataFrame:
     benchmark bars) reaches the reducer as one row per map task. The ordering
     struct puts ``ingested_at`` and ``extract_id`` first, so ``max`` picks the
     newest delivery and the remaining fields ride along.
+
+    ``value_columns`` names the fields carried along. Spark cannot prune fields
+    of an aggregated struct, so a caller that needs fewer of them (the
+    features need only prices and volume) passes them here and the scan reads
+    only those columns.
     """
+    values = [c for c in value_columns if c in bars.columns]
     latest = F.max(
         F.struct(
             F.col("ingested_at"),
             F.col("extract_id"),
-            *[F.col(c) for c in _VALUE_COLUMNS],
+            *[F.col(c) for c in values],
         )
     ).alias("_latest")
     return bars.groupBy("ticker", "date").agg(latest).select(
         "ticker",
         "date",
-        *[F.col(f"_latest.{c}").alias(c) for c in _VALUE_COLUMNS],
+        *[F.col(f"_latest.{c}").alias(c) for c in values],
         F.col("_latest.ingested_at").alias("ingested_at"),
         F.col("_latest.extract_id").alias("extract_id"),
     )
