@@ -95,3 +95,32 @@ def test_universe_extract_pruning_keeps_every_row(spark, odd_dir):
     plain = universe_extract(universes, jobs.current(spark, odd_dir), jobs.read_meta(spark, odd_dir))
     assert pruned.count() == plain.count() > 0
     assert pruned.exceptAll(plain).count() == 0
+
+
+def test_refresh_empties_a_bucket_whose_ticker_loses_every_bar(spark, scratch_dir):
+    from quantlake.plans.incremental import read_lake_table
+    from tests.bars import feed_rows, weekdays
+
+    # invented bars: two tickers, then a correction that voids every bar of one
+    t0, t1 = dt.datetime(2021, 3, 1, 2), dt.datetime(2021, 3, 9, 2)
+    days = weekdays(30, dt.date(2021, 1, 4))
+    first = [(t, d.isoformat(), 10.0, 11.0, 9.0, 10.0 + (i % 3) * 0.1, 100, "S", "feed", t0, 1)
+             for t in ("AAA1X", "BBB2Y") for i, d in enumerate(days)]
+    voided = [("AAA1X", d.isoformat(), 10.0, 11.0, 9.0, float("nan"), 100, "S", "correction", t1, 2)
+              for d in days]
+    meta = spark.createDataFrame([], "ticker string, company_name string, sector string, exchange string")
+    run_time = dt.datetime(2021, 3, 10)
+    inc, full = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "full")
+    build_lake(spark, feed_rows(spark, first), meta, inc, run_time, buckets=8)
+    refresh_lake(spark, feed_rows(spark, voided), meta, inc, run_time, buckets=8).collect()
+    build_lake(spark, feed_rows(spark, first + voided), meta, full, run_time, buckets=8)
+    fact = read_lake_table(spark, inc, "fact_daily_prices")
+    stored = wh.read_table(spark, inc, "fact_daily_prices")
+    # with 8 buckets the two tickers land in different buckets (4 and 1)
+    assert stored.select("ticker_bucket").distinct().count() == 1
+    assert fact.where("ticker = 'AAA1X'").count() == 0
+    assert fact.count() == 30
+    for name in schemas.WAREHOUSE_TABLES + ("current_bars",):
+        a = sorted(map(tuple, read_lake_table(spark, inc, name).collect()), key=str)
+        b = sorted(map(tuple, read_lake_table(spark, full, name).collect()), key=str)
+        assert a == b, name
