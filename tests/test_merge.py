@@ -30,6 +30,7 @@ def test_merging_in_batches_equals_merging_all(spark, sf0001):
 
 
 def test_newest_delivery_wins_and_ties_go_to_the_greater_extract(spark):
+    # deliveries made up for the test
     early, late = dt.datetime(2021, 1, 5, 2), dt.datetime(2021, 1, 9, 2)
     rows = [
         ("AAA1X", "2021-01-04", 1.0, 2.0, 0.5, 1.5, 10, "S", "feed_north", early, 1),

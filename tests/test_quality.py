@@ -1,4 +1,4 @@
-"""Quality checks, the report and the gate on small hand-made feeds."""
+"""Quality checks, the report and the gate on small feeds made up for the test."""
 
 import datetime as dt
 
