@@ -25,8 +25,11 @@ def _job_names() -> list[str]:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        returns = sig.return_annotation
+        if returns not in (inspect.Signature.empty, "DataFrame"):
+            continue  # helpers returning a path or a time, not a result
+        if list(sig.parameters)[:2] == ["spark", "data_dir"]:
             names.append(name)
     return sorted(names)
 
