@@ -16,6 +16,12 @@ table as one uninterrupted run.
 The table is read by merging its segments with the same latest-delivery rule;
 a segment never holds an older version than the segments before it for the
 same key, so older deliveries arriving late never win.
+
+Every ``compact_every`` batches the batch's segment is a full snapshot instead:
+the merge of all earlier segments and the batch. Its id is recorded beside the
+table, and readers read only that snapshot and the segments after it
+(partition pruning on ``batch_id``), so reads stay proportional to the
+table, not to its history. A replayed snapshot batch writes the same snapshot.
 """
 
 from __future__ import annotations
@@ -39,9 +45,47 @@ def latest_deliveries(stream: DataFrame) -> DataFrame:
     return current_bars(cast_types(stream))
 
 
-def _segment_writer(table_path: str):
+#: Batches between full snapshots of the streamed table.
+DEFAULT_COMPACT_EVERY = 50
+
+
+def _snapshot_marker(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_snapshot"
+
+
+def latest_snapshot_id(spark: SparkSession, table_path: str) -> int:
+    """Batch id of the newest full snapshot segment (0 when there is none)."""
+    try:
+        ids = [int(r[0]) for r in spark.read.text(_snapshot_marker(table_path)).collect()
+               if r[0] and r[0].strip()]
+    except AnalysisException:
+        return 0
+    return max(ids, default=0)
+
+
+def _segments(spark: SparkSession, table_path: str, since: int, before: int | None = None):
+    df = spark.read.schema(schemas.RAW_BARS).parquet(table_path)
+    if "batch_id" not in df.columns:
+        return df
+    df = df.where(df["batch_id"] >= since)
+    if before is not None:
+        df = df.where(df["batch_id"] < before)
+    return df.drop("batch_id")
+
+
+def _segment_writer(table_path: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        segment = f"{table_path}/batch_id={batch_id}"
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            since = latest_snapshot_id(spark, table_path)
+            history = _segments(spark, table_path, since, before=batch_id)
+            snapshot = current_bars(history.unionByName(batch.select(*history.columns)))
+            snapshot.select(*schemas.RAW_BARS.fieldNames()).write.mode("overwrite").parquet(segment)
+            spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
+                "overwrite").text(_snapshot_marker(table_path))
+        else:
+            batch.write.mode("overwrite").parquet(segment)
 
     return write
 
@@ -55,6 +99,7 @@ def start_bar_upsert(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the upsert stream."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
@@ -66,7 +111,7 @@ def start_bar_upsert(
     writer = (
         latest_deliveries(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(_segment_writer(table_path))
+        .foreachBatch(_segment_writer(table_path, compact_every))
         .option("checkpointLocation", checkpoint_path)
     )
     if processing_time:
@@ -78,7 +123,7 @@ def start_bar_upsert(
 
 def read_upserted_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed bars table: one row per (ticker, date), its latest delivery."""
-    segments = spark.read.schema(schemas.RAW_BARS).parquet(table_path).drop("batch_id")
+    segments = _segments(spark, table_path, latest_snapshot_id(spark, table_path))
     return current_bars(segments).select(*schemas.RAW_BARS.fieldNames())
 
 

@@ -33,3 +33,22 @@ def test_restart_gives_the_batch_result(spark, sf0001, scratch_dir):
     q = start_bar_upsert(spark, source, table, ckpt)
     q.awaitTermination()
     assert read_upserted_bars(spark, table).exceptAll(want).count() == 0
+
+
+def test_compaction_keeps_the_table(spark, sf0001, scratch_dir):
+    from quantlake.streaming.upsert import latest_snapshot_id
+
+    feed = spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet"))
+    source = os.path.join(scratch_dir, "incoming")
+    parts = feed.withColumn("_part", F.pmod(F.hash("extract_id"), F.lit(5)))
+    for i in range(5):
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(source)
+    table = os.path.join(scratch_dir, "bars")
+    q = start_bar_upsert(spark, source, table, os.path.join(scratch_dir, "ckpt"),
+                         max_files_per_trigger=1, compact_every=2)
+    q.awaitTermination()
+    assert latest_snapshot_id(spark, table) == 4
+    want = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
+    got = read_upserted_bars(spark, table)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
