@@ -50,16 +50,23 @@ DEFAULT_COMPACT_EVERY = 50
 
 
 def _snapshot_marker(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_snapshot"
+    return f"{table_path.rstrip('/')}/_snapshots"
 
 
-def latest_snapshot_id(spark: SparkSession, table_path: str) -> int:
-    """Batch id of the newest full snapshot segment (0 when there is none)."""
+def latest_snapshot_id(spark: SparkSession, table_path: str, before: int | None = None) -> int:
+    """Batch id of the newest full snapshot segment (0 when there is none).
+
+    With ``before``, the newest snapshot strictly older than that batch: a
+    replayed snapshot batch must start from the snapshot before itself.
+    """
     try:
-        ids = [int(r[0]) for r in spark.read.text(_snapshot_marker(table_path)).collect()
-               if r[0] and r[0].strip()]
+        rows = (spark.read.option("recursiveFileLookup", "true")
+                .text(_snapshot_marker(table_path)).collect())
     except AnalysisException:
         return 0
+    ids = [int(r[0]) for r in rows if r[0] and r[0].strip()]
+    if before is not None:
+        ids = [i for i in ids if i < before]
     return max(ids, default=0)
 
 
@@ -78,12 +85,13 @@ def _segment_writer(table_path: str, compact_every: int):
         spark = batch.sparkSession
         segment = f"{table_path}/batch_id={batch_id}"
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            since = latest_snapshot_id(spark, table_path)
+            since = latest_snapshot_id(spark, table_path, before=batch_id)
             history = _segments(spark, table_path, since, before=batch_id)
             snapshot = current_bars(history.unionByName(batch.select(*history.columns)))
             snapshot.select(*schemas.RAW_BARS.fieldNames()).write.mode("overwrite").parquet(segment)
+            # One marker entry per snapshot, written after the snapshot itself.
             spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
-                "overwrite").text(_snapshot_marker(table_path))
+                "overwrite").text(f"{_snapshot_marker(table_path)}/{batch_id}")
         else:
             batch.write.mode("overwrite").parquet(segment)
 

@@ -52,3 +52,26 @@ def test_compaction_keeps_the_table(spark, sf0001, scratch_dir):
     got = read_upserted_bars(spark, table)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_replayed_snapshot_batch_rebuilds_the_same_snapshot(spark, sf0001, scratch_dir):
+    from quantlake.streaming.upsert import _segment_writer, latest_snapshot_id
+
+    feed = spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet"))
+    latest = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
+    part = F.pmod(F.hash("extract_id"), F.lit(3))
+    table = os.path.join(scratch_dir, "bars")
+    write = _segment_writer(table, compact_every=2)
+    batches = [load_current_bars_from(feed.where(part == i)) for i in range(3)]
+    for batch_id, batch in enumerate(batches):
+        write(batch, batch_id)
+    write(batches[2], 2)  # the snapshot batch runs again after its marker was written
+    assert latest_snapshot_id(spark, table) == 2
+    got = read_upserted_bars(spark, table)
+    assert got.exceptAll(latest).count() == 0 and latest.exceptAll(got).count() == 0
+
+
+def load_current_bars_from(feed):
+    from quantlake.sources.bar_feed import cast_types, current_bars
+
+    return current_bars(cast_types(feed))
