@@ -131,5 +131,7 @@ def mix_sources(
         "doc_id", "size", "source_size", "target", F.coalesce("source", F.lit("")).alias("of"),
         F.col("source").isNull().alias("unnamed"), part.alias("part"),
         F.least(F.lit(limit), F.col("start") * F.col("tilt")).alias("rate"))
-    return grouped.groupBy("of", "unnamed", "part").applyInPandas(
+    # Dealt out by all three columns: a large source then spreads over the tasks.
+    dealt = grouped.repartition("of", "unnamed", "part")
+    return dealt.groupBy("of", "unnamed", "part").applyInPandas(
         _round_group, "doc_id long, size long, source_size long, target double, copies long")
