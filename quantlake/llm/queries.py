@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import byte_bpe, mixing, quality_classifier, secret_scan, simhash_dedup
+from quantlake.llm import byte_bpe, mixing, quality_classifier, secret_scan, simhash_dedup, substring_dedup
 from quantlake.llm.common import in_holdout
 
 
@@ -48,3 +48,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by source takes from every document, repeats counted."""
     mixed = mixing.mix_sources(read(spark, data_dir, "documents"))
     return mixed.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and a digest of every document after removing passages that a smaller id has."""
+    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), keep_text=False)
