@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import byte_bpe, mixing, quality_classifier, secret_scan, simhash_dedup, substring_dedup
+from quantlake.llm import (
+    byte_bpe,
+    mixing,
+    nearest_neighbours,
+    quality_classifier,
+    secret_scan,
+    simhash_dedup,
+    substring_dedup,
+    threshold_search,
+)
 from quantlake.llm.common import in_holdout
 
 
@@ -53,3 +62,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts and a digest of every document after removing passages that a smaller id has."""
     return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), keep_text=False)
+
+
+def is_query():
+    """Every hundredth vector is a query of the searches."""
+    return F.col("vec_id") % 100 == 0
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector, by Euclidean distance."""
+    return nearest_neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), is_query())
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest integer inner product for every hundredth vector."""
+    return threshold_search.top_products(read(spark, data_dir, "embeddings"), is_query())
