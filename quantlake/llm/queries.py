@@ -14,6 +14,7 @@ from quantlake.llm import (
     simhash_dedup,
     substring_dedup,
     threshold_search,
+    toxicity,
 )
 from quantlake.llm.common import in_holdout
 
@@ -77,3 +78,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the largest integer inner product for every hundredth vector."""
     return threshold_search.top_products(read(spark, data_dir, "embeddings"), is_query())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document: 1 is toxic. Labels of the hold-out fold are never seen."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.character_model(docs)
+    weights = toxicity.train_toxicity(docs, read(spark, data_dir, "labels"), model)
+    scored = docs.select(
+        "doc_id", in_holdout(F.col("doc_id")).alias("held_out"),
+        toxicity.toxicity_score(F.col("text"), model, weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
