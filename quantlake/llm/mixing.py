@@ -11,9 +11,6 @@ rounded into whole copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,20 +83,18 @@ def balanced_rates(
     return tilts.select("source", F.exp("multiplier").alias("tilt"))
 
 
-def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
+def _round_group(rows: pd.DataFrame, limit: float) -> pd.DataFrame:
     """Whole copies for one group, from the longest document to the shortest.
 
-    Each rate is rounded up or down, whichever keeps the tokens taken so far
-    closer to the tokens due, so that the short documents settle the rest.
+    Each document gets the copies that bring the tokens taken closest to the
+    tokens due so far, so that the short documents settle what the long ones leave.
     """
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True])
-    low = np.floor(rows["rate"].to_numpy() + 1e-9)
-    copies, due = low.astype(np.int64), 0.0
-    for i, (size, over) in enumerate(zip(rows["size"].tolist(), (rows["rate"].to_numpy() - low).tolist())):
-        due += size * max(over, 0.0)
-        if over > 1e-9 and due >= size / 2:
-            copies[i] += 1
-            due -= size
+    most, due, copies = int(limit + 1e-9), 0.0, []
+    for size, rate in zip(rows["size"].tolist(), rows["rate"].tolist()):
+        due += size * rate
+        copies.append(min(most, max(0, int((due / size if size else rate) + 0.5))))
+        due -= size * copies[-1]
     return rows.assign(copies=copies)[["doc_id", "size", "source_size", "target", "copies"]]
 
 
@@ -112,7 +107,8 @@ def mix_sources(
     starting rate of a document, by default 1. Documents without words get the
     copies their rate rounds to; they add nothing. The result depends on the rows
     alone, not on their order or partitions. Two rows with one ``doc_id`` are two
-    documents. An empty table gives an empty result.
+    documents. A source whose target falls between copies of one document that outweighs
+    all its others comes as near as whole copies allow. An empty table gives an empty result.
     """
     sized = docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
@@ -134,4 +130,4 @@ def mix_sources(
     # Dealt out by all three columns: a large source then spreads over the tasks.
     dealt = grouped.repartition("of", "unnamed", "part")
     return dealt.groupBy("of", "unnamed", "part").applyInPandas(
-        _round_group, "doc_id long, size long, source_size long, target double, copies long")
+        lambda rows: _round_group(rows, limit), "doc_id long, size long, source_size long, target double, copies long")
