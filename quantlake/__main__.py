@@ -54,9 +54,6 @@ def main(argv: list[str] | None = None) -> int:
                            ("run_time", args.run_time))
         if value is not None and key in accepted
     }
-    if "raise_on_gate" in accepted:
-        # From the command line a stopped run is a failed run.
-        kwargs["raise_on_gate"] = True
     result = fn(spark, args.data_dir, **kwargs)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)

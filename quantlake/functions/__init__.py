@@ -7,13 +7,12 @@ from quantlake.functions.numeric import (
     nan_to_null,
     round_to,
     safe_div,
-    zero_to_null,
 )
 from quantlake.functions.windows import by_ticker, rolling, running, trailing, whole
 from quantlake.functions.decay import add_decayed_sums, block_size
 
 __all__ = [
     "above", "clip_unit", "is_finite_value", "nan_to_null", "round_to", "safe_div",
-    "zero_to_null", "by_ticker", "rolling", "running", "trailing", "whole",
+    "by_ticker", "rolling", "running", "trailing", "whole",
     "add_decayed_sums", "block_size",
 ]

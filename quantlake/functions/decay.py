@@ -48,12 +48,31 @@ def add_decayed_sums(
 ) -> DataFrame:
     """Add one column per entry of ``sums``: name -> (input column, factor d).
 
+    Factors that suit one block size share their windows; others get their own.
+
     ``row_index`` is the 0-based position of the row in its series (by
     ``order``). Factors of 0 give the input itself; a factor of 1 gives the
     plain running sum.
     """
-    factors = [d for _, d in sums.values()]
-    size = block_size(*factors)
+    for group in _shared_blocks(sums):
+        df = _add_sums(df, group, partition, order, row_index)
+    return df
+
+
+def _shared_blocks(sums: dict[str, tuple]) -> list[dict[str, tuple]]:
+    """The sums in groups, each of which has a common block size."""
+    groups: list[dict[str, tuple]] = []
+    for name, entry in sorted(sums.items(), key=lambda item: item[1][1]):
+        try:
+            block_size(*[d for _, d in groups[-1].values()], entry[1])
+            groups[-1][name] = entry
+        except (IndexError, ValueError):
+            groups.append({name: entry})
+    return groups
+
+
+def _add_sums(df: DataFrame, sums: dict[str, tuple], partition: str, order: str, row_index: str) -> DataFrame:
+    size = block_size(*[d for _, d in sums.values()])
     blk = "_decay_block"
     pos = "_decay_pos"
     df = df.withColumn(blk, F.floor(F.col(row_index) / F.lit(size))).withColumn(

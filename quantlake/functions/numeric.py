@@ -50,9 +50,3 @@ def clip_unit(c) -> Column:
 def above(a, b, tol: float = TIE_TOLERANCE) -> Column:
     """1 when a exceeds b by more than ``tol``, else 0 (NULL gives 0)."""
     return F.when((_col(a) - _col(b)) > tol, F.lit(1)).otherwise(F.lit(0))
-
-
-def zero_to_null(c, tol: float = 0.0) -> Column:
-    """NULL when the value is NULL or within ``tol`` of zero."""
-    c = _col(c)
-    return F.when(F.abs(c) > tol, c) if tol > 0 else F.when(c != 0, c)

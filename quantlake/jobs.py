@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake import schemas
-from quantlake.operators import quality
+from quantlake.operators import quality, research
 from quantlake.operators.features import add_features, stamp_lineage
 from quantlake.operators.gate import bar_quarantine as _bar_quarantine
 from quantlake.operators.gate import gated_bars as _gated_bars
@@ -42,7 +42,7 @@ from quantlake.plans.staging import read_staging, write_staging
 from quantlake.session import output_root
 from quantlake.sources import sinks
 from quantlake.sources.bar_feed import cast_types as _cast_types
-from quantlake.sources.bar_feed import PRICE_VALUE_COLUMNS, current_bars, read_bar_feed
+from quantlake.sources.bar_feed import PRICE_VALUE_COLUMNS, current_bars, read_bar_feed, read_stored_bars
 
 
 # ── inputs and defaults ────────────────────────────────────────────────────
@@ -64,6 +64,11 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cast_types(read_feed(spark, data_dir))
 
 
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered bar, typed; columns that the file lacks stay absent."""
+    return _cast_types(read_stored_bars(spark, table(data_dir, "bar_feed")))
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(raw_bars(spark, data_dir))
 
@@ -346,47 +351,94 @@ def signal_board(spark, data_dir):
     return _signal_board(signal_table(features(spark, data_dir)))
 
 
+# ── analyses ───────────────────────────────────────────────────────────────
+
+
+def sector_rollup(spark, data_dir):
+    """Per sector and trading day: bars, mean return and traded value."""
+    return research.sector_rollup(features(spark, data_dir), read_meta(spark, data_dir))
+
+
+def market_model(spark, data_dir, benchmark: str = research.BENCHMARK):
+    """Beta and correlation of each ticker against the benchmark symbol."""
+    return research.market_model(features(spark, data_dir), benchmark)
+
+
+def signal_backtest(spark, data_dir):
+    """Mean next return and win rate after each trading signal."""
+    return research.signal_backtest(features(spark, data_dir))
+
+
+def backfill_requests(spark, data_dir):
+    """Ranges of trading days to extract again, per ticker."""
+    return research.backfill_requests(current(spark, data_dir))
+
+
+def restatement_report(spark, data_dir):
+    """Each ticker's return figures from first deliveries against the current ones."""
+    first, now = research.first_bars(raw_bars(spark, data_dir)), current(spark, data_dir)
+
+    def figures(bars, side):
+        summary = return_summary(add_features(_gated_bars(bars)))
+        return summary.select("ticker", F.col("total_return_pct").alias(f"{side}_total_return_pct"),
+                              F.col("sharpe_ratio").alias(f"{side}_sharpe_ratio"))
+
+    report = research.restated_days(first, now).join(figures(first, "first"), "ticker", "left").join(
+        figures(now, "current"), "ticker", "left")
+    return report.select("ticker", "bars", "restated_bars", "first_total_return_pct", "current_total_return_pct",
+                         "first_sharpe_ratio", "current_sharpe_ratio")
+
+
 # ── quality checks ─────────────────────────────────────────────────────────
 
 
 def schema_completeness(spark, data_dir):
-    return quality.schema_completeness(spark, raw_bars(spark, data_dir))
+    return quality.schema_completeness(spark, stored_bars(spark, data_dir))
 
 
 def null_values(spark, data_dir):
-    return quality.null_counts(raw_bars(spark, data_dir))
+    return quality.null_counts(stored_bars(spark, data_dir))
 
 
 def price_integrity(spark, data_dir):
-    return quality.price_integrity(raw_bars(spark, data_dir))
+    return quality.price_integrity(stored_bars(spark, data_dir))
 
 
 def volume_positive(spark, data_dir):
-    return quality.volume_positive(raw_bars(spark, data_dir))
+    return quality.volume_positive(stored_bars(spark, data_dir))
 
 
 def minimum_row_count(spark, data_dir):
-    return quality.short_tickers(raw_bars(spark, data_dir))
+    return quality.short_tickers(stored_bars(spark, data_dir))
 
 
 def data_freshness(spark, data_dir, as_of=None):
     as_of, _ = _clock(spark, data_dir, as_of=as_of, run_time=as_of)
-    return quality.data_freshness(raw_bars(spark, data_dir), as_of)
+    return quality.data_freshness(stored_bars(spark, data_dir), as_of)
 
 
 def no_duplicates(spark, data_dir):
-    return quality.no_duplicates(raw_bars(spark, data_dir))
+    return quality.no_duplicates(stored_bars(spark, data_dir))
 
 
 def quality_report(spark, data_dir, as_of=None):
     as_of, _ = _clock(spark, data_dir, as_of=as_of, run_time=as_of)
-    return quality.quality_report(raw_bars(spark, data_dir), as_of)
+    return quality.quality_report(stored_bars(spark, data_dir), as_of)
 
 
 def quality_gate(spark, data_dir, as_of=None, run_time=None):
     """The gate summary row. Use :func:`quality.enforce_gate` to stop a run."""
     as_of, run_time = _clock(spark, data_dir, as_of, run_time)
-    return quality.gate_summary(quality.quality_report(raw_bars(spark, data_dir), as_of), run_time)
+    return quality.gate_summary(quality.quality_report(stored_bars(spark, data_dir), as_of), run_time)
+
+
+def quality_report_current(spark, data_dir, as_of=None):
+    """The seven checks on the merged current bars, with what each one counted."""
+    as_of, _ = _clock(spark, data_dir, as_of=as_of, run_time=as_of)
+    stored = stored_bars(spark, data_dir)
+    if not {"ticker", "date"} <= set(stored.columns):
+        return quality.quality_findings(stored, as_of, "current")
+    return quality.quality_findings(current_bars(stored), as_of, "current")
 
 
 # ── sinks and warehouse ────────────────────────────────────────────────────
@@ -419,40 +471,27 @@ def staging_csv_sink(spark, data_dir, out_dir=None, run_time=None):
     return sinks.read_csv(spark, folder, staged.schema)
 
 
-def _load(spark, data_dir, out_dir, run_time):
-    from quantlake.plans.staging import materialize_staging
-
+def _load(spark, data_dir, out_dir, run_time) -> dict[str, str]:
+    """Build and publish the five tables; return the folder of each."""
+    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
     layout = RunLayout(lake_root(spark, data_dir, out_dir))
-    meta = read_meta(spark, data_dir)
-    staged = materialize_staging(
-        _staging_features(gated(spark, data_dir), meta, run_time),
-        sinks.run_folder(layout.staging, "market_staging", run_time))
-    try:
-        wh.load_warehouse(spark, staged, meta, layout.warehouse, run_time)
-    finally:
-        staged.unpersist()
-    return layout
+    staged = staging_features(spark, data_dir, out_dir, run_time)
+    return wh.load_warehouse(spark, staged, read_meta(spark, data_dir), layout.warehouse, run_time)
 
 
 def warehouse_load(spark, data_dir, out_dir=None, run_time=None):
     """Replace the five tables from the staging table; one row per table."""
-    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
-    layout = _load(spark, data_dir, out_dir, run_time)
-    return wh.row_counts(spark, layout.warehouse).withColumn(
-        "path", F.concat(F.lit(layout.warehouse + "/"), F.col("table_name"))
-    )
+    versions = _load(spark, data_dir, out_dir, run_time)
+    paths = F.create_map(*[F.lit(x) for entry in versions.items() for x in entry])
+    return wh.row_counts(spark, versions).withColumn("path", paths[F.col("table_name")])
 
 
 def warehouse_row_counts(spark, data_dir, out_dir=None, run_time=None):
-    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
-    layout = _load(spark, data_dir, out_dir, run_time)
-    return wh.row_counts(spark, layout.warehouse)
+    return wh.row_counts(spark, _load(spark, data_dir, out_dir, run_time))
 
 
 def warehouse_summary(spark, data_dir, out_dir=None, run_time=None):
-    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
-    layout = _load(spark, data_dir, out_dir, run_time)
-    return wh.warehouse_summary(spark, layout.warehouse)
+    return wh.warehouse_summary(spark, _load(spark, data_dir, out_dir, run_time))
 
 
 def warehouse_replace(spark, data_dir, out_dir=None, run_time=None):
@@ -461,27 +500,19 @@ def warehouse_replace(spark, data_dir, out_dir=None, run_time=None):
     root = f"{lake_root(spark, data_dir, out_dir)}/warehouse"
     dim = wh.stamp(_dim_tickers(gated(spark, data_dir), read_meta(spark, data_dir)), run_time)
     wh.replace_table(dim, root, "dim_tickers")
-    wh.replace_table(dim, root, "dim_tickers")
-    return wh.read_table(spark, root, "dim_tickers")
+    return spark.read.parquet(wh.replace_table(dim, root, "dim_tickers"))
 
 
-def daily_warehouse_run(spark, data_dir, out_dir=None, as_of=None, run_time=None,
-                        raise_on_gate: bool = False):
+def daily_warehouse_run(spark, data_dir, out_dir=None, as_of=None, run_time=None):
     """The whole daily run; one row per warehouse table.
 
-    When the quality gate stops the run, the raw audit has been written and no
-    table was touched; with ``raise_on_gate`` the gate error propagates,
-    otherwise the result has no rows.
+    Raises :class:`quality.QualityGateError` when a check fails: the raw audit has
+    been written then and no table was touched.
     """
     as_of, run_time = _clock(spark, data_dir, as_of, run_time)
     layout = RunLayout(lake_root(spark, data_dir, out_dir))
-    try:
-        return run_daily_warehouse(spark, read_feed(spark, data_dir), read_meta(spark, data_dir),
-                                   layout, as_of=as_of, run_time=run_time)
-    except quality.QualityGateError:
-        if raise_on_gate:
-            raise
-        return spark.createDataFrame([], schemas.ROW_COUNTS)
+    return run_daily_warehouse(spark, read_feed(spark, data_dir), read_meta(spark, data_dir),
+                               layout, as_of=as_of, run_time=run_time)
 
 
 def daily_extract(spark, data_dir):
@@ -550,17 +581,16 @@ def trading_calendar(spark, data_dir):
 
 def universe_extract(spark, data_dir, out_dir=None, run_time=None):
     """Current bars of each universe inside its window; raw audit written."""
-    from quantlake.session import checkpoint_root
+    from quantlake.session import materialize
     from quantlake.sources.universes import feed_for_universes, universe_members
     from quantlake.sources.universes import universe_extract as _extract
 
     _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
-    checkpoint_root(spark)
     universes = read_universes(spark, data_dir)
     feed = feed_for_universes(read_feed(spark, data_dir), universe_members(universes))
-    # Computed once: the two audit files and the result read the checkpoint.
-    extracted = _extract(universes, current_bars(_cast_types(feed)),
-                         read_meta(spark, data_dir)).checkpoint()
+    # Computed once: the two audit files and the result read the written copy.
+    extracted = materialize(_extract(universes, current_bars(_cast_types(feed)),
+                                     read_meta(spark, data_dir)), "universe_extract")
     sinks.save_raw_audit(extracted, f"{lake_root(spark, data_dir, out_dir)}/raw/universes",
                          run_time)
     return extracted
@@ -572,16 +602,12 @@ def universe_extract(spark, data_dir, out_dir=None, run_time=None):
 def bar_feed_stream_upsert(spark, data_dir, out_dir=None):
     """Stream the feed into the keyed bars table; return the table.
 
-    The stream's progress and state live under the session's checkpoint
-    folder, in a folder named by the id stored with the table, so running
-    this again on the same table resumes instead of starting over.
+    The stream's progress is kept beside the table, so running this again, in any
+    session, resumes instead of starting over.
     """
-    from quantlake.session import checkpoint_root
-    from quantlake.streaming.upsert import run_bar_upsert, stream_identity
+    from quantlake.streaming.upsert import run_bar_upsert
 
-    table_path = f"{lake_root(spark, data_dir, out_dir)}/stream/bars"
-    ident = stream_identity(spark, table_path)
-    checkpoint = f"{checkpoint_root(spark)}/quantlake/bar_feed_upsert/{ident}"
+    root = f"{lake_root(spark, data_dir, out_dir)}/stream"
     # A glob names the feed's files inside the input folder.
     source = f"{data_dir.rstrip('/')}/bar_feed*.parquet"
-    return run_bar_upsert(spark, source, table_path, checkpoint)
+    return run_bar_upsert(spark, source, f"{root}/bars", f"{root}/progress")

@@ -168,6 +168,7 @@ clock AS (SELECT max(ingested_at) AS run_time FROM bar_feed)"""
 
 
 def _with(cte: str, body: str) -> str:
+    """The query after its common tables; a body that starts with a comma adds tables of its own."""
     return "WITH " + cte.strip() + "\n" + body.strip()
 
 
@@ -332,6 +333,51 @@ UNION ALL SELECT 'analytics_signals', count(DISTINCT ticker) FROM gated_bars
 UNION ALL SELECT 'analytics_sector', count(DISTINCT coalesce(m.sector, 'Unknown'))
   FROM gated_bars g LEFT JOIN ticker_meta m ON g.ticker = m.ticker""")
 
+SECTOR_ROLLUP_SQL = _with(FEATURES_CTE, """
+SELECT coalesce(m.sector, 'Unknown') AS sector, f.date, count(*) AS bar_count,
+       round(avg(daily_return) * 100, 4) AS avg_return,
+       round(sum(close * volume), 0) AS total_dollar_volume
+FROM features f LEFT JOIN ticker_meta m ON f.ticker = m.ticker GROUP BY ALL""")
+MARKET_MODEL_SQL = _with(FEATURES_CTE, """
+SELECT f.ticker, count(m.daily_return) AS paired_days,
+       CASE WHEN min(m.daily_return) < max(m.daily_return)
+            THEN covar_samp(f.daily_return, m.daily_return)
+                 / var_samp(m.daily_return) FILTER (WHERE f.daily_return IS NOT NULL) END AS beta,
+       CASE WHEN min(m.daily_return) < max(m.daily_return) AND min(f.daily_return) < max(f.daily_return)
+            THEN corr(f.daily_return, m.daily_return) END AS correlation
+FROM features f LEFT JOIN features m
+  ON m.ticker = 'RQI9A' AND m.date = f.date AND f.daily_return IS NOT NULL
+WHERE f.ticker <> 'RQI9A' GROUP BY f.ticker""")
+SIGNAL_BACKTEST_SQL = _with(FEATURES_CTE, """,
+called AS (
+  SELECT k, rsi_signal, CASE WHEN macd > 5e-10 THEN 'bullish' ELSE 'bearish' END AS macd_signal,
+    CASE WHEN coalesce(nullif(bb_pct_rank, 0), 0.5) > 0.8 THEN 'overbought'
+         WHEN coalesce(nullif(bb_pct_rank, 0), 0.5) < 0.2 THEN 'oversold' ELSE 'neutral' END AS bb_signal,
+    lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS next_return,
+    lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_date
+  FROM features),
+voted AS (
+  SELECT *, CASE WHEN (rsi_signal IS NOT NULL AND rsi_signal IN ('neutral', 'strong'))::INT
+    + (macd_signal = 'bullish')::INT + (bb_signal = 'neutral')::INT >= 2
+    THEN 'bullish' ELSE 'bearish' END AS overall_signal
+  FROM called WHERE k >= 20 AND next_date IS NOT NULL)
+SELECT signal_name, signal, count(*) AS bars, round(avg(next_return) * 100, 4) AS avg_next_return,
+       round(100.0 * count(*) FILTER (WHERE next_return > 0) / count(*), 2) AS win_rate
+FROM voted UNPIVOT (signal FOR signal_name IN (rsi_signal, macd_signal, bb_signal, overall_signal))
+GROUP BY ALL""")
+BACKFILL_REQUESTS_SQL = _with(GATED_BARS_CTE, """,
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM current_bars)),
+spans AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM current_bars GROUP BY ticker),
+open_days AS (
+  SELECT s.ticker, d.date, n, c.date IS NOT NULL AS bad
+  FROM spans s JOIN days d ON d.date BETWEEN lo AND hi
+  LEFT JOIN current_bars c ON c.ticker = s.ticker AND c.date = d.date
+  WHERE NOT EXISTS (SELECT 1 FROM gated_bars g WHERE g.ticker = s.ticker AND g.date = d.date)),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY ticker ORDER BY date) AS run FROM open_days)
+SELECT ticker, min(date) AS from_date, max(date) AS to_date,
+       count(*) FILTER (WHERE NOT bad) AS missing_days, count(*) FILTER (WHERE bad) AS bad_days
+FROM runs GROUP BY ticker, run""")
+
 #: Job name -> the SQL statement of its result.
 EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): sql

@@ -185,16 +185,21 @@ def add_features(
     ema_fast, ema_slow = F.col(f"ema_{fast}"), F.col(f"ema_{slow}")
 
     gain, loss = F.col("_avg_gain"), F.col("_avg_loss")
-    rsi_raw = (
-        F.when(F.col(ROW_INDEX) < rsi_period, F.lit(None).cast("double"))
+    # No loss so far: the average loss is read as infinite, so RSI is 0
+    # (100 by the textbook definition).
+    no_loss = F.lit(100.0 if textbook else 0.0)
+    moved_rsi = (
         # A loss too old to register in the decayed sum leaves L positive but
-        # negligible next to any gain, which reads as RSI 100.
-        .when((loss == 0) & F.col("_had_loss") & (gain > 0), F.lit(100.0))
-        # No loss at all: the average loss is read as infinite, so RSI is 0
-        # (100 by the textbook definition).
-        .when(loss == 0, F.lit(100.0 if textbook else 0.0))
+        # negligible next to the gain of this bar, which reads as RSI 100.
+        F.when((loss == 0) & F.col("_had_loss"), F.lit(100.0))
+        .when(loss == 0, no_loss)
         .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss))
     )
+    # An unchanged close decays gains and losses alike and leaves their ratio, so
+    # the RSI of the last bar that moved stays, however long the pause.
+    moved = (F.col("_gain") > 0) | (F.col("_loss") > 0)
+    df = df.withColumn("_rsi", F.last(F.when(moved, moved_rsi), ignorenulls=True).over(running(w)))
+    rsi_raw = F.when(F.col(ROW_INDEX) >= rsi_period, F.coalesce("_rsi", no_loss))
     df = df.withColumns({"macd": ema_fast - ema_slow, "rsi_14": round_to(rsi_raw, 2)})
     sd = F.col("_close_sd20")
     df = df.withColumns(
@@ -218,7 +223,7 @@ def add_features(
         }
     )
     drop = ["_prev_close", "_ema_fast_in", "_ema_slow_in", "_gain", "_loss",
-            "_avg_gain", "_avg_loss", "_close_sd20", "_had_loss"]
+            "_avg_gain", "_avg_loss", "_close_sd20", "_had_loss", "_rsi"]
     if not keep_row_index:
         drop.append(ROW_INDEX)
     return df.drop(*drop)

@@ -22,17 +22,22 @@ QUARANTINE_COLUMNS = ("ticker", "date", "extract_id", "ingested_at", "reason")
 REASONS = ("null_price", "null_volume", "price_integrity", "volume_not_positive")
 
 
+def prices_contradict() -> Column:
+    """Open or close outside the day's range, a range upside down, or a close that is not positive."""
+    o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
+    return (h < l) | (o < l) | (o > h) | (c < l) | (c > h) | (c <= 0)
+
+
 def rejection_reason() -> Column:
     """The first rule a bar breaks, or NULL when it passes all of them."""
     o, h, l, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
     prices_present = (
         is_finite_value(o) & is_finite_value(h) & is_finite_value(l) & is_finite_value(c)
     )
-    integrity_broken = (h < l) | (o < l) | (o > h) | (c < l) | (c > h) | (c <= 0)
     return (
         F.when(~prices_present, F.lit("null_price"))
         .when(v.isNull(), F.lit("null_volume"))
-        .when(integrity_broken, F.lit("price_integrity"))
+        .when(prices_contradict(), F.lit("price_integrity"))
         .when(v <= 0, F.lit("volume_not_positive"))
     )
 

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from quantlake import schemas
 from quantlake.functions import nan_to_null
+from quantlake.operators.gate import prices_contradict
 
 CHECK_NAMES = (
     "schema_completeness", "null_values", "price_integrity", "volume_positive",
@@ -73,18 +74,13 @@ def _complete(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def _integrity_breach() -> Column:
-    o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
-    return (h < l) | (c < l) | (c > h) | (o < l) | (o > h) | (c <= 0)
-
-
 def check_metrics(raw: DataFrame) -> DataFrame:
     """One row of metrics behind the data checks."""
     bars = _complete(raw)
     per_key = bars.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in VALUE_COLUMNS],
-        F.count_if(_integrity_breach()).alias("breaches"),
+        F.count_if(prices_contradict()).alias("breaches"),
         F.count_if(F.col("volume") <= 0).alias("bad_volume"),
     )
     sums = ["rows", *[f"null_{c}" for c in VALUE_COLUMNS], "breaches", "bad_volume"]
@@ -115,10 +111,11 @@ def short_tickers(raw: DataFrame) -> DataFrame:
 def _fresh(latest_date: Column, as_of) -> Column:
     """Midnight UTC of ``latest_date`` is at or after ``as_of`` minus 7 days.
 
-    Compared as epoch seconds, so the session time zone plays no part.
+    Compared as epoch microseconds, so the session time zone plays no part.
     """
-    midnight = F.unix_date(latest_date).cast("bigint") * F.lit(86400)
-    cutoff = F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.lit(FRESHNESS_DAYS * 86400)
+    day = 86_400_000_000
+    midnight = F.unix_date(latest_date).cast("bigint") * F.lit(day)
+    cutoff = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.lit(FRESHNESS_DAYS * day)
     return F.coalesce(midnight >= cutoff, F.lit(False))
 
 
@@ -134,7 +131,7 @@ def null_counts(raw: DataFrame) -> DataFrame:
 
 def price_integrity(raw: DataFrame) -> DataFrame:
     bars = _complete(raw)
-    return bars.agg(F.count_if(_integrity_breach()).cast("bigint").alias("violations")).withColumn(
+    return bars.agg(F.count_if(prices_contradict()).cast("bigint").alias("violations")).withColumn(
         "passed", F.col("violations") == 0
     )
 
@@ -170,86 +167,65 @@ def schema_completeness(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return spark.createDataFrame([(not missing, missing)], schema)
 
 
-def quality_report(raw: DataFrame, as_of, stage: str = "raw") -> DataFrame:
-    """Seven rows (stage, check_name, passed, message), from one scan."""
-    missing = missing_columns(raw)
-    m = check_metrics(raw)
+def _findings(as_of) -> dict[str, Column]:
+    """What each data check counts; it passes at 0."""
+    return {
+        "null_values": sum((F.col(f"null_{c}") for c in VALUE_COLUMNS), F.lit(0)),
+        "price_integrity": F.col("breaches"),
+        "volume_positive": F.col("bad_volume"),
+        "minimum_row_count": F.col("short_tickers"),
+        "data_freshness": F.when(_fresh(F.col("latest_date"), as_of), 0).otherwise(1),
+        "no_duplicates": F.col("surplus"),
+    }
+
+
+def _facts() -> dict[str, Column]:
+    """The figures behind each data check, as ``name=value`` pairs."""
+    def pairs(**values) -> Column:
+        return F.concat_ws(" ", *[
+            F.concat(F.lit(f"{k}="), F.coalesce(v.cast("string"), F.lit("none"))) for k, v in values.items()])
+
+    return {
+        "null_values": pairs(**{c: F.col(f"null_{c}") for c in VALUE_COLUMNS}),
+        "price_integrity": pairs(contradictions=F.col("breaches"), checked=F.col("rows")),
+        "volume_positive": pairs(zero_or_less=F.col("bad_volume"), checked=F.col("rows")),
+        "minimum_row_count": pairs(tickers=F.col("short_tickers"), needed_rows=F.lit(MIN_ROWS_PER_TICKER)),
+        "data_freshness": pairs(newest=F.col("latest_date"), allowed_days=F.lit(FRESHNESS_DAYS)),
+        "no_duplicates": pairs(surplus=F.col("surplus"), checked=F.col("rows")),
+    }
+
 
-    def blocked(check: str) -> list[str]:
-        return [c for c in CHECK_NEEDS.get(check, ()) if c in missing]
+def quality_findings(raw: DataFrame, as_of, stage: str = "raw") -> DataFrame:
+    """Seven rows (stage, check_name, passed, findings, message), from one scan.
 
-    def entry(name: str, passed: Column, message: Column) -> Column:
-        lacking = blocked(name)
+    ``findings`` is what a check counted, null if a column that it needs is missing.
+    """
+    missing = missing_columns(raw)
+    facts = _facts()
+
+    def entry(name: str, findings: Column, message: Column) -> Column:
+        lacking = [c for c in CHECK_NEEDS.get(name, ()) if c in missing]
         if lacking:
-            passed = F.lit(False)
-            message = F.lit(f"cannot run: missing column(s) {', '.join(lacking)}")
+            findings, message = F.lit(None), F.lit("absent=" + ",".join(lacking))
         return F.struct(
             F.lit(name).alias("check_name"),
-            passed.alias("passed"),
+            F.coalesce(findings == 0, F.lit(False)).alias("passed"),
+            findings.cast("bigint").alias("findings"),
             message.alias("message"),
         )
 
-    total_nulls = sum((F.col(f"null_{c}") for c in VALUE_COLUMNS), F.lit(0))
-    null_detail = F.concat_ws(
-        ", ",
-        *[F.when(F.col(f"null_{c}") > 0, F.format_string(f"{c}=%d", F.col(f"null_{c}")))
-          for c in VALUE_COLUMNS],
-    )
-    fresh = _fresh(F.col("latest_date"), as_of)
-    checks = [
-        entry(
-            "schema_completeness",
-            F.lit(not missing),
-            F.lit("all required columns present" if not missing
-                  else "missing columns: " + ", ".join(missing)),
-        ),
-        entry(
-            "null_values",
-            total_nulls == 0,
-            F.when(total_nulls == 0, F.lit("no nulls in price and volume columns"))
-            .otherwise(F.format_string("found %d nulls: %s", total_nulls, null_detail)),
-        ),
-        entry(
-            "price_integrity",
-            F.col("breaches") == 0,
-            F.when(F.col("breaches") == 0,
-                   F.format_string("all OHLC relationships valid across %d rows", F.col("rows")))
-            .otherwise(F.format_string("found %d OHLC integrity violations", F.col("breaches"))),
-        ),
-        entry(
-            "volume_positive",
-            F.col("bad_volume") == 0,
-            F.when(F.col("bad_volume") == 0, F.lit("all volumes positive"))
-            .otherwise(F.format_string("%d rows with non-positive volume", F.col("bad_volume"))),
-        ),
-        entry(
-            "minimum_row_count",
-            F.col("short_tickers") == 0,
-            F.when(F.col("short_tickers") == 0,
-                   F.lit(f"every ticker has at least {MIN_ROWS_PER_TICKER} rows"))
-            .otherwise(F.format_string(f"%d tickers with fewer than {MIN_ROWS_PER_TICKER} rows",
-                                       F.col("short_tickers"))),
-        ),
-        entry(
-            "data_freshness",
-            fresh,
-            F.when(fresh, F.format_string(f"latest date %s is within {FRESHNESS_DAYS} days",
-                                          F.col("latest_date").cast("string")))
-            .otherwise(F.format_string(f"latest date %s is older than {FRESHNESS_DAYS} days",
-                                       F.coalesce(F.col("latest_date").cast("string"), F.lit("none")))),
-        ),
-        entry(
-            "no_duplicates",
-            F.col("surplus") == 0,
-            F.when(F.col("surplus") == 0, F.lit("no duplicate ticker/date rows"))
-            .otherwise(F.format_string("found %d duplicate ticker/date rows", F.col("surplus"))),
-        ),
-    ]
-    return m.select(F.inline(F.array(*checks))).select(
-        F.lit(stage).alias("stage"), "check_name", "passed", "message"
+    checks = [entry("schema_completeness", F.lit(len(missing)), F.lit("absent=" + (",".join(missing) or "none")))]
+    checks += [entry(name, findings, facts[name]) for name, findings in _findings(as_of).items()]
+    return check_metrics(raw).select(F.inline(F.array(*checks))).select(
+        F.lit(stage).alias("stage"), "check_name", "passed", "findings", "message"
     )
 
 
+def quality_report(raw: DataFrame, as_of, stage: str = "raw") -> DataFrame:
+    """Seven rows (stage, check_name, passed, message), from one scan."""
+    return quality_findings(raw, as_of, stage).drop("findings")
+
+
 def gate_summary(report: DataFrame, run_time, stage: str = "raw") -> DataFrame:
     """One row: overall pass and the counts of passed and failed checks."""
     return report.agg(
@@ -267,6 +243,6 @@ def enforce_gate(report: DataFrame) -> list:
     rows = report.collect()
     failed = [r for r in rows if not r["passed"]]
     if failed:
-        detail = "; ".join(f"{r['check_name']}: {r['message']}" for r in failed)
-        raise QualityGateError(f"data quality gate failed ({len(failed)} of {len(rows)}): {detail}")
+        detail = "; ".join(f"{r['check_name']} [{r['message']}]" for r in failed)
+        raise QualityGateError(f"run stopped by {len(failed)} of {len(rows)} checks: {detail}")
     return rows

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.functions import round_to, safe_div
-from quantlake.operators.joins import lookup_join
 
 UNKNOWN = "Unknown"
 
@@ -20,7 +19,7 @@ def sector_lookup(bars: DataFrame, meta: DataFrame) -> DataFrame:
     """Add ``sector`` from the metadata (replacing any delivered sector)."""
     lookup = meta.select("ticker", F.col("sector").alias("_meta_sector"))
     base = bars.drop("sector") if "sector" in bars.columns else bars
-    return lookup_join(base, lookup, "ticker", "left").withColumn(
+    return base.join(lookup, "ticker", "left").withColumn(
         "sector", F.coalesce(F.col("_meta_sector"), F.lit(UNKNOWN))
     ).drop("_meta_sector")
 
@@ -28,7 +27,7 @@ def sector_lookup(bars: DataFrame, meta: DataFrame) -> DataFrame:
 def dim_tickers(bars: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per distinct ticker of ``bars`` with name, sector and exchange."""
     tickers = bars.select("ticker").distinct()
-    joined = lookup_join(tickers, meta.select("ticker", "company_name", "sector", "exchange"),
+    joined = tickers.join(meta.select("ticker", "company_name", "sector", "exchange"),
                          "ticker", "left")
     return joined.select(
         "ticker",

@@ -91,6 +91,16 @@ def bb_signal_expr(pct_b, textbook: bool = False) -> "F.Column":
     )
 
 
+def overall_signal_expr() -> "F.Column":
+    """Two or more of the three votes make a bullish call."""
+    votes = (
+        F.when(F.col("rsi_signal").isin("neutral", "strong"), 1).otherwise(0)
+        + F.when(F.col("macd_signal") == "bullish", 1).otherwise(0)
+        + F.when(F.col("bb_signal") == "neutral", 1).otherwise(0)
+    )
+    return F.when(votes >= 2, F.lit("bullish")).otherwise(F.lit("bearish"))
+
+
 def signal_table(features: DataFrame, textbook: bool = False) -> DataFrame:
     """The per-ticker signal table (without the load stamp)."""
     snap = _snapshot_values(latest_rows(features), textbook)
@@ -98,14 +108,7 @@ def signal_table(features: DataFrame, textbook: bool = False) -> DataFrame:
         {"macd_signal": macd_signal_expr("_macd"),
          "bb_signal": bb_signal_expr("_pct_b", textbook)}
     )
-    votes = (
-        F.when(F.col("rsi_signal").isin("neutral", "strong"), 1).otherwise(0)
-        + F.when(F.col("macd_signal") == "bullish", 1).otherwise(0)
-        + F.when(F.col("bb_signal") == "neutral", 1).otherwise(0)
-    )
-    snap = snap.withColumn(
-        "overall_signal", F.when(votes >= 2, F.lit("bullish")).otherwise(F.lit("bearish"))
-    )
+    snap = snap.withColumn("overall_signal", overall_signal_expr())
     return snap.select(*SIGNAL_COLUMNS)
 
 

@@ -1,6 +1,6 @@
 """The daily warehouse run.
 
-1. Extract: every delivered bar, typed, with its sector from the metadata.
+1. Extract: every delivered bar, typed, with its sector from the metadata, written once.
 2. Raw audit: the extract written as CSV and as JSON records (per-run names).
 3. Quality gate: the seven checks; any failure stops the run here, before any
    feature work, and leaves every warehouse table as it was.
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quantlake.operators.gate import gated_bars
 from quantlake.operators.quality import enforce_gate, quality_report
 from quantlake.operators.sector import sector_lookup
-from quantlake.plans.staging import materialize_staging, staging_features
+from quantlake.plans.staging import staging_features, store_staging
 from quantlake.plans.warehouse import load_warehouse, row_counts
+from quantlake.session import materialize
 from quantlake.sources.bar_feed import cast_types, current_bars
 from quantlake.sources.sinks import run_folder, save_raw_audit, save_staging_csv
 
@@ -64,17 +65,12 @@ def run_daily_warehouse(
     Raises :class:`quantlake.operators.quality.QualityGateError` after the raw
     audit is written when a check fails.
     """
-    raw = extract(feed, meta)
+    raw = materialize(extract(feed, meta), "extract")
     save_raw_audit(raw, layout.raw, run_time)
     enforce_gate(quality_report(raw, as_of))
 
     staging = staging_features(gated_bars(current_bars(raw)), meta, run_time)
-    staged = materialize_staging(
-        staging, run_folder(layout.staging, "market_staging", run_time))
-    try:
-        if write_staging_csv:
-            save_staging_csv(staged, layout.staging, run_time)
-        load_warehouse(spark, staged, meta, layout.warehouse, run_time)
-    finally:
-        staged.unpersist()
-    return row_counts(spark, layout.warehouse)
+    staged = store_staging(staging, run_folder(layout.staging, "market_staging", run_time))
+    if write_staging_csv:
+        save_staging_csv(staged, layout.staging, run_time)
+    return row_counts(spark, load_warehouse(spark, staged, meta, layout.warehouse, run_time))

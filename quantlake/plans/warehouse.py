@@ -1,17 +1,20 @@
 """The star-schema warehouse: one fact table, one dimension, three summaries.
 
-Tables are Parquet folders under a warehouse root. A load replaces a whole
-table (Spark's overwrite: the old files are dropped and the new ones are
-published together at job commit), so a rerun never adds rows and a failed
-write never leaves old and new rows side by side.
-
-Every table is built from the feature (staging) table, which is read back
-from its written copy: that cuts the lineage once, and the five tables reuse
-it instead of recomputing the features.
+Every load writes a table as a new version, a Parquet folder of its own, and then
+publishes it with a small marker. Readers look the newest marker up once and keep
+that version, so a load never disturbs them, and one that fails midway leaves
+the old rows in place. A rerun never adds rows. Old versions stay on disk.
+
+Every table is built from the feature (staging) table, which is read back from
+its written copy.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,36 +30,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace the table's rows with ``df``."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    """Publish ``df`` as the table's rows; return the folder of this version."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_path(root, name)}/versions/{version}"
+    df.write.mode("errorifexists").parquet(path)
+    marker = df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{table_path(root, name)}/published/{version}")
     return path
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
-
-
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the version published last, or None."""
     try:
-        spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(table_path(root, name))
-        return True
+        newest = spark.read.text(f"{table_path(root, name)}/published/*").agg(F.max("value")).first()[0]
     except AnalysisException:
-        return False
-
+        return None
+    return newest and f"{table_path(root, name)}/versions/{newest}"
 
-def create_warehouse_schema(spark: SparkSession, root: str) -> list[str]:
-    """Create each of the five tables, empty with its declared schema, if absent.
 
-    Returns the names of the tables created; existing tables are left alone.
-    """
-    created = []
-    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-        if not table_exists(spark, root, name):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(
-                table_path(root, name))
-            created.append(name)
-    return created
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    path = current_version(spark, root, name)
+    if path is None:
+        raise LookupError(f"no version of {name} is published in {root}")
+    return spark.read.parquet(path)
 
 
 def stamp(df: DataFrame, run_time, column: str = "loaded_at") -> DataFrame:
@@ -86,61 +82,39 @@ def build_tables(staging: DataFrame, meta: DataFrame, run_time) -> dict[str, Dat
 def load_warehouse(
     spark: SparkSession, staging: DataFrame, meta: DataFrame, root: str, run_time
 ) -> dict[str, str]:
-    """Create absent tables, then replace all five; return their paths."""
-    create_warehouse_schema(spark, root)
+    """Replace all five tables; return the folder of each new version."""
     return {
         name: replace_table(df, root, name)
         for name, df in build_tables(staging, meta, run_time).items()
     }
 
 
-def row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of each of the five tables, read from the stored copies."""
+def row_counts(spark: SparkSession, versions: dict[str, str]) -> DataFrame:
+    """Row count of each table, from table names and their folders."""
     parts = [
-        read_table(spark, root, name).agg(
+        spark.read.parquet(path).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")
         )
-        for name in schemas.WAREHOUSE_TABLES
+        for name, path in versions.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The closing summary as rows: table sizes, top five Sharpe, signal board.
+def warehouse_summary(spark: SparkSession, versions: dict[str, str]) -> DataFrame:
+    """The closing summary of a load: table sizes, top five Sharpe ratios, signal board.
 
-    Columns: section, position, name, line. ``position`` is the table's place
-    in the load order or the Sharpe rank (NULL on the board, which is ordered
-    by ticker); ``line`` is the human-readable text of the row.
+    ``section`` says which columns a row fills: ``tables`` has ``row_count``,
+    ``returns`` the ``rank`` and the return figures, ``signals`` the latest close and
+    the calls. ``name`` is the table or ticker.
     """
-    order = F.array(*[F.lit(t) for t in schemas.WAREHOUSE_TABLES])
-    counts = row_counts(spark, root).select(
-        F.lit("row_counts").alias("section"),
-        F.array_position(order, F.col("table_name")).cast("int").alias("position"),
-        F.col("table_name").alias("name"),
-        F.format_string("%-28s %,d rows", F.col("table_name"), F.col("row_count")).alias("line"),
-    )
+    sizes = row_counts(spark, versions).select(
+        F.lit("tables").alias("section"), F.col("table_name").alias("name"), "row_count")
     # The window ranks the five rows left after the top-k, so it stays tiny.
     rank = F.row_number().over(Window.orderBy(F.col("sharpe_ratio").desc(), "ticker"))
-    top = top_by_sharpe(read_table(spark, root, "analytics_returns")).select(
-        F.lit("top_sharpe").alias("section"),
-        rank.cast("int").alias("position"),
-        F.col("ticker").alias("name"),
-        F.format_string(
-            "%s  Sharpe=%.2f  Return=%.2f%%  WinRate=%.1f%%  AnnVol=%.2f%%",
-            "ticker", "sharpe_ratio", "total_return_pct", "win_rate", "annualized_vol",
-        ).alias("line"),
-    )
-    board = signal_board(read_table(spark, root, "analytics_signals")).select(
-        F.lit("signals").alias("section"),
-        F.lit(None).cast("int").alias("position"),
-        F.col("ticker").alias("name"),
-        F.format_string(
-            "%-6s %10.2f  RSI=%-10s MACD=%-8s -> %s",
-            "ticker", "latest_close", F.coalesce("rsi_signal", F.lit("none")),
-            "macd_signal", F.upper("overall_signal"),
-        ).alias("line"),
-    )
-    return counts.unionByName(top).unionByName(board)
+    best = top_by_sharpe(spark.read.parquet(versions["analytics_returns"])).select(
+        F.lit("returns").alias("section"), F.col("ticker").alias("name"), rank.cast("int").alias("rank"),
+        "sharpe_ratio", "total_return_pct", "win_rate", "annualized_vol")
+    board = signal_board(spark.read.parquet(versions["analytics_signals"])).select(
+        F.lit("signals").alias("section"), F.col("ticker").alias("name"),
+        "latest_close", "rsi_signal", "macd_signal", "overall_signal")
+    return sizes.unionByName(best, allowMissingColumns=True).unionByName(board, allowMissingColumns=True)

@@ -8,7 +8,7 @@ shared folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,15 +45,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run or a test) does this pick a fresh local folder and register
-    it, so a cluster never writes job state to a machine-local disk.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, as in a
+    local run or a test, a folder in the warehouse takes its place and is
+    registered: like the warehouse, it is shared by all executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="quantlake-ckpt-")
+        root = f"{output_root(spark)}/quantlake-checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -78,8 +78,6 @@ def materialize(df, name: str = "table"):
     A lineage cut that computes the plan once (``Dataset.checkpoint`` on an
     unpersisted frame computes it twice). The folder is new for every call.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/quantlake/materialized/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)

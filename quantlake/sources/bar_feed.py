@@ -26,6 +26,11 @@ def read_bar_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BAR_FEED).parquet(path)
 
 
+def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered bars with the columns that the file really has, for checks of its schema."""
+    return spark.read.parquet(path)
+
+
 def parse_bar_date(c) -> "F.Column":
     """DATE of a ``YYYY-MM-DD`` text; NULL for any other text."""
     c = F.col(c) if isinstance(c, str) else c
@@ -60,7 +65,7 @@ def cast_types(feed: DataFrame) -> DataFrame:
 def current_bars(bars: DataFrame, value_columns=_VALUE_COLUMNS) -> DataFrame:
     """The latest delivery of each (ticker, date).
 
-    A hash aggregate on the bar key: Spark combines deliveries map-side before
+    An aggregate on the bar key: Spark combines deliveries map-side before
     the shuffle, so a key re-delivered thousands of times (the intraday
     benchmark bars) reaches the reducer as one row per map task. The ordering
     struct puts ``ingested_at`` and ``extract_id`` first, so ``max`` picks the

@@ -1,101 +1,90 @@
 """Streaming upsert of bar deliveries into a keyed bars table.
 
-Deliveries are read as an append-only file stream with the declared feed
-schema. A streaming aggregation keyed by (ticker, date) keeps, in Spark's
-checkpointed state store, the latest delivery seen for every bar (greatest
-``ingested_at``, then greatest ``extract_id``). No watermark is set: backfills
-arrive more than a year late and must still apply, so every key stays in
-state (its size is bounded by tickers times trading days, not by deliveries).
-
-Each micro-batch emits, in update mode, only the keys whose latest delivery
-changed, and writes them as one segment of the table, named after the batch
-id. A batch that is re-executed after a failure rewrites its own segment, so
-a stop at any point followed by a restart from the checkpoint gives the same
-table as one uninterrupted run.
-
-The table is read by merging its segments with the same latest-delivery rule;
-a segment never holds an older version than the segments before it for the
-same key, so older deliveries arriving late never win.
-
-Every ``compact_every`` batches the batch's segment is a full snapshot instead:
-the merge of all earlier segments and the batch. Its id is recorded beside the
-table, and readers read only that snapshot and the segments after it
-(partition pruning on ``batch_id``), so reads stay proportional to the
-table, not to its history. A replayed snapshot batch writes the same snapshot.
+Deliveries are read as an append-only file stream with the declared feed schema.
+Each micro-batch writes the latest delivery of its keys as one segment, named by
+the stream that wrote it and by the batch. The table is read by merging the
+segments with the rule of the batch merge (greatest ``ingested_at``, then greatest
+``extract_id``), so the order of arrival plays no part and the stream needs no
+state. A batch that runs again after a failure rewrites its own segment.
+
+Every ``compact_every`` batches the table is merged into a snapshot, with a list
+of the segments in it. Readers take the newest snapshot and every segment that
+its list lacks, those of other streams included. A stream that starts over with
+a new checkpoint therefore adds to the table and never hides behind a snapshot.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quantlake import schemas
 from quantlake.sources.bar_feed import cast_types, current_bars
 
-ROCKSDB_PROVIDER = (
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-)
+#: Batches between snapshots of the streamed table.
+DEFAULT_COMPACT_EVERY = 50
+
+_SEGMENTS = T.StructType([
+    *schemas.RAW_BARS.fields, T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())])
+
 
+def _read_or_none(read, path: str) -> DataFrame | None:
+    try:
+        return read(path)
+    except AnalysisException:
+        return None
 
-def latest_deliveries(stream: DataFrame) -> DataFrame:
-    """The streaming latest-delivery-per-bar aggregation."""
-    return current_bars(cast_types(stream))
 
+def _stored(spark: SparkSession, table_path: str) -> tuple[DataFrame, DataFrame | None]:
+    """Segments outside the newest snapshot, and that snapshot."""
+    segments = spark.read.schema(_SEGMENTS).parquet(f"{table_path}/segments")
+    lists = _read_or_none(spark.read.parquet, f"{table_path}/snapshot_lists/*")
+    newest = lists.agg(F.max("snapshot")).first()[0] if lists is not None else None
+    if newest is None:
+        return segments, None
+    merged = lists.where(F.col("snapshot") == newest).select("stream", "batch")
+    return segments.join(merged, ["stream", "batch"], "left_anti"), spark.read.parquet(f"{table_path}/snapshots/{newest}")
 
-#: Batches between full snapshots of the streamed table.
-DEFAULT_COMPACT_EVERY = 50
 
+def read_upserted_bars(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keyed bars table: one row per (ticker, date), its latest delivery."""
+    columns = schemas.RAW_BARS.fieldNames()
+    segments, snapshot = _stored(spark, table_path)
+    rows = segments.select(*columns)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.select(*columns))
+    return current_bars(rows).select(*columns)
 
-def _snapshot_marker(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_snapshots"
 
+def compact(spark: SparkSession, table_path: str) -> str:
+    """Merge the table into a new snapshot; return its name. Reads give the same rows before and after."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    merged = spark.read.schema(_SEGMENTS).parquet(f"{table_path}/segments").select("stream", "batch").distinct().collect()
+    read_upserted_bars(spark, table_path).write.mode("errorifexists").parquet(f"{table_path}/snapshots/{name}")
+    # One row per batch, written after the snapshot itself: the list publishes it.
+    listed = spark.createDataFrame([(name, *row) for row in merged], "snapshot string, stream string, batch long")
+    listed.coalesce(1).write.mode("errorifexists").parquet(f"{table_path}/snapshot_lists/{name}")
+    return name
 
-def latest_snapshot_id(spark: SparkSession, table_path: str, before: int | None = None) -> int:
-    """Batch id of the newest full snapshot segment (0 when there is none).
 
-    With ``before``, the newest snapshot strictly older than that batch: a
-    replayed snapshot batch must start from the snapshot before itself.
-    """
-    try:
-        rows = (spark.read.option("recursiveFileLookup", "true")
-                .text(_snapshot_marker(table_path)).collect())
-    except AnalysisException:
-        return 0
-    ids = [int(r[0]) for r in rows if r[0] and r[0].strip()]
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    return max(ids, default=0)
-
-
-def _segments(spark: SparkSession, table_path: str, since: int, before: int | None = None):
-    df = spark.read.schema(schemas.RAW_BARS).parquet(table_path)
-    if "batch_id" not in df.columns:
-        return df
-    df = df.where(df["batch_id"] >= since)
-    if before is not None:
-        df = df.where(df["batch_id"] < before)
-    return df.drop("batch_id")
-
-
-def _segment_writer(table_path: str, compact_every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        segment = f"{table_path}/batch_id={batch_id}"
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            since = latest_snapshot_id(spark, table_path, before=batch_id)
-            history = _segments(spark, table_path, since, before=batch_id)
-            snapshot = current_bars(history.unionByName(batch.select(*history.columns)))
-            snapshot.select(*schemas.RAW_BARS.fieldNames()).write.mode("overwrite").parquet(segment)
-            # One marker entry per snapshot, written after the snapshot itself.
-            spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
-                "overwrite").text(f"{_snapshot_marker(table_path)}/{batch_id}")
-        else:
-            batch.write.mode("overwrite").parquet(segment)
-
-    return write
+def _stream_id(spark: SparkSession, checkpoint_path: str) -> str:
+    """The id that Spark keeps in a checkpoint: it survives restarts and is new for a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
+
+
+def write_batch(batch: DataFrame, stream: str, batch_id: int, table_path: str, compact_every: int) -> None:
+    """Store one batch as its own segment, replacing what an earlier attempt left of it."""
+    latest = current_bars(cast_types(batch)).select(*schemas.RAW_BARS.fieldNames())
+    latest.write.mode("overwrite").parquet(f"{table_path}/segments/stream={stream}/batch={batch_id}")
+    if compact_every and batch_id and batch_id % compact_every == 0:
+        compact(batch.sparkSession, table_path)
 
 
 def start_bar_upsert(
@@ -110,18 +99,14 @@ def start_bar_upsert(
     compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the upsert stream."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schemas.BAR_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_path)
-    writer = (
-        latest_deliveries(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_segment_writer(table_path, compact_every))
-        .option("checkpointLocation", checkpoint_path)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, _stream_id(batch.sparkSession, checkpoint_path), batch_id, table_path, compact_every)
+
+    writer = reader.parquet(source_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -129,32 +114,6 @@ def start_bar_upsert(
     return writer.start()
 
 
-def read_upserted_bars(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed bars table: one row per (ticker, date), its latest delivery."""
-    segments = _segments(spark, table_path, latest_snapshot_id(spark, table_path))
-    return current_bars(segments).select(*schemas.RAW_BARS.fieldNames())
-
-
-def stream_identity(spark: SparkSession, table_path: str) -> str:
-    """The id of the stream that owns ``table_path``, created with the table.
-
-    The id names the stream's checkpoint folder, so a table and its progress
-    always belong together: if the table is gone, a new id (and so a fresh
-    checkpoint) starts the stream over instead of resuming into nothing.
-    """
-    marker = f"{table_path.rstrip('/')}/_stream_id"
-    try:
-        row = spark.read.text(marker).first()
-        if row is not None and row[0]:
-            return row[0].strip()
-    except AnalysisException:
-        pass
-    ident = uuid.uuid4().hex
-    spark.createDataFrame([(ident,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(marker)
-    return ident
-
-
 def run_bar_upsert(
     spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, **kwargs
 ) -> DataFrame:

@@ -75,6 +75,30 @@ def test_json_lines(spark):
     assert p[2]["volume"] is None and p[2]["sector"] == "Énergie"
 
 
+def test_very_long_fields_and_text_after_an_object(spark):
+    row = "AAA1X,2021-04-01,10,11,10,10.5,100,{},feed"
+    csv = [row.format('"' + 'a,""' * 50_000 + '"'), "," * 50_000, row.format('"a"b"'), row.format('a"b"'), row.format('""')]
+    kinds = [(r["kind"], r["reason"]) for r in classify_lines(_lines(spark, "x.csv", csv)).orderBy("line_no").collect()]
+    assert kinds == [("parsed", None)] + [("rejected", "malformed")] * 3 + [("parsed", None)]
+    good = '{"ticker": "B", "date": "2021-04-01"}'
+    json = [good, good + " " + good, good + "," + good, good + " x}", good + "]}", good + "}", "{}", "  " + good + "  "]
+    kinds = [(r["kind"], r["reason"]) for r in classify_lines(_lines(spark, "x.json", json)).orderBy("line_no").collect()]
+    assert kinds == [("parsed", None)] + [("rejected", "malformed")] * 5 + [("rejected", "missing_ticker"), ("parsed", None)]
+
+
+def test_union_keeps_both_feeds_row_by_row(spark):
+    from quantlake.sources.feed_lines import union_feeds
+    from tests.bars import feed_rows
+    from quantlake.sources.bar_feed import cast_types
+
+    ts = dt.datetime(2021, 5, 1, 9, 30)
+    bar = ("AAA1X", "2021-04-01", 10.0, 11.0, 10.0, 10.5, 100, "S", "feed", ts, 7)
+    parsed = parsed_bars(classify_lines(_lines(spark, "x.csv", ["AAA1X,2021-04-01,10,11,10,10.5,100,S,feed"])))
+    rows = union_feeds(cast_types(feed_rows(spark, [bar, bar])), parsed).collect()
+    assert len(rows) == 3 and len({tuple(r)[:10] for r in rows}) == 1
+    assert sorted((r["extract_id"] or 0, r["file_name"] or "") for r in rows) == [(0, "x.csv"), (7, ""), (7, "")]
+
+
 def test_parse_laws_on_the_tables(spark, odd_dir):
     from quantlake import jobs
 

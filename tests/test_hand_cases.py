@@ -146,3 +146,15 @@ def test_textbook_conventions(spark):
     crash = add_features(bars(spark, {"T": [100.0] * 39 + [80.0]}))
     sig = signal_table(crash, textbook=True).first()
     assert sig["bb_pct_rank"] == 0.0 and sig["bb_signal"] == "oversold"
+
+
+def test_rsi_stays_through_a_long_pause_and_any_spans_work(spark):
+    closes = [100.0 + (i * 7) % 5 for i in range(30)]
+    df = bars(spark, {"AAA": closes + [closes[-1]] * 5_000})
+    rsi = [r["rsi_14"] for r in add_features(df).orderBy("date").collect()]
+    assert rsi[29] not in (None, 0.0) and set(rsi[29:]) == {rsi[29]}
+    wide = add_features(bars(spark, {"AAA": closes}), ema_spans=(2, 200)).orderBy("date").collect()
+    slow = fast = closes[0]
+    for close in closes[1:]:
+        slow, fast = slow + 2 / 201 * (close - slow), fast + 2 / 3 * (close - fast)
+    assert abs(wide[-1]["ema_200"] - slow) < 1e-9 and abs(wide[-1]["ema_2"] - fast) < 1e-9

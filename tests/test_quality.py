@@ -80,3 +80,25 @@ def test_nulls_breaches_and_volumes_are_counted_per_row(spark):
     assert quality.price_integrity(df).first()["violations"] == 2
     assert quality.volume_positive(df).first()["bad_rows"] == 1
     assert quality.quality_report(df, AS_OF).where(F.col("passed")).count() == 3
+
+
+def test_the_file_decides_which_columns_exist(spark, scratch_dir):
+    from quantlake import jobs, schemas
+
+    ts = dt.datetime(2020, 2, 28, 20, 0)
+    feed = feed_rows(spark, [("AAA", "2020-02-28", 10.0, 11.0, 9.0, 10.5, 100, "S", "f", ts, 1)])
+    for name in schemas.REQUIRED_BAR_COLUMNS:
+        folder = f"{scratch_dir}/without_{name}"
+        feed.drop(name).write.parquet(f"{folder}/bar_feed.parquet")
+        assert jobs.schema_completeness(spark, folder).first()["missing"] == [name]
+        for report in (jobs.quality_report(spark, folder), jobs.quality_report_current(spark, folder)):
+            failed = {r["check_name"] for r in report.collect() if not r["passed"]}
+            assert {"schema_completeness", *(c for c, needs in quality.CHECK_NEEDS.items() if name in needs)} <= failed
+        assert not jobs.quality_gate(spark, folder).first()["passed"]
+
+
+def test_freshness_to_the_microsecond(spark):
+    df = _feed(spark, {"AAA": 20}, last=dt.date(2020, 2, 21))
+    week = dt.datetime(2020, 2, 28)
+    assert quality.data_freshness(df, week).first()["passed"]
+    assert not quality.data_freshness(df, week + dt.timedelta(microseconds=1)).first()["passed"]

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from quantlake.sources.bar_feed import load_current_bars
-from quantlake.streaming.upsert import read_upserted_bars, start_bar_upsert
+from quantlake.streaming.upsert import read_upserted_bars, start_bar_upsert, write_batch
 
 
 def test_restart_gives_the_batch_result(spark, sf0001, scratch_dir):
@@ -35,43 +35,31 @@ def test_restart_gives_the_batch_result(spark, sf0001, scratch_dir):
     assert read_upserted_bars(spark, table).exceptAll(want).count() == 0
 
 
-def test_compaction_keeps_the_table(spark, sf0001, scratch_dir):
-    from quantlake.streaming.upsert import latest_snapshot_id
-
+def test_snapshots_keep_the_table_and_new_checkpoints_lose_nothing(spark, sf0001, scratch_dir):
     feed = spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet"))
-    source = os.path.join(scratch_dir, "incoming")
-    parts = feed.withColumn("_part", F.pmod(F.hash("extract_id"), F.lit(5)))
-    for i in range(5):
-        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(source)
+    part = F.pmod(F.hash("extract_id"), F.lit(6))
     table = os.path.join(scratch_dir, "bars")
-    q = start_bar_upsert(spark, source, table, os.path.join(scratch_dir, "ckpt"),
-                         max_files_per_trigger=1, compact_every=2)
-    q.awaitTermination()
-    assert latest_snapshot_id(spark, table) == 4
+
+    def deliver(parts, folder, checkpoint):
+        for i in parts:
+            feed.where(part == i).coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, folder))
+        start_bar_upsert(spark, os.path.join(scratch_dir, folder), table, os.path.join(scratch_dir, checkpoint),
+                         max_files_per_trigger=1, compact_every=2).awaitTermination()
+
+    deliver(range(4), "first", "ckpt1")
+    assert len(os.listdir(os.path.join(table, "snapshots"))) == 1
+    # The second stream numbers its batches from 0 again, below the snapshot's.
+    deliver((4, 5), "second", "ckpt2")
     want = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
     got = read_upserted_bars(spark, table)
-    assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_a_replayed_snapshot_batch_rebuilds_the_same_snapshot(spark, sf0001, scratch_dir):
-    from quantlake.streaming.upsert import _segment_writer, latest_snapshot_id
-
+def test_a_replayed_batch_changes_nothing(spark, sf0001, scratch_dir):
     feed = spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet"))
-    latest = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
     part = F.pmod(F.hash("extract_id"), F.lit(3))
-    table = os.path.join(scratch_dir, "bars")
-    write = _segment_writer(table, compact_every=2)
-    batches = [load_current_bars_from(feed.where(part == i)) for i in range(3)]
-    for batch_id, batch in enumerate(batches):
-        write(batch, batch_id)
-    write(batches[2], 2)  # the snapshot batch runs again after its marker was written
-    assert latest_snapshot_id(spark, table) == 2
-    got = read_upserted_bars(spark, table)
-    assert got.exceptAll(latest).count() == 0 and latest.exceptAll(got).count() == 0
-
-
-def load_current_bars_from(feed):
-    from quantlake.sources.bar_feed import cast_types, current_bars
-
-    return current_bars(cast_types(feed))
+    for batch in (0, 1, 2, 2):
+        write_batch(feed.where(part == batch), "stream", batch, scratch_dir, compact_every=2)
+    want = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
+    got = read_upserted_bars(spark, scratch_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from quantlake import jobs, schemas
 from quantlake.operators.quality import QualityGateError
 from quantlake.plans import warehouse as wh
 from quantlake.plans.daily_run import RunLayout, run_daily_warehouse
-from quantlake.plans.incremental import build_lake, refresh_lake
+from quantlake.plans.incremental import build_lake, read_lake_table, refresh_lake, stored_table
 
 
 def _clean_feed(spark, data_dir):
@@ -52,7 +53,8 @@ def test_failed_gate_writes_raw_audit_and_no_table(spark, sf0001, scratch_dir):
                             layout, as_of=dt.datetime(2027, 1, 1), run_time=dt.datetime(2027, 1, 1))
     assert len(os.listdir(layout.raw)) == 2
     assert not os.path.exists(layout.warehouse)
-    assert jobs.daily_warehouse_run(spark, sf0001, out_dir=os.path.join(scratch_dir, "b")).count() == 0
+    with pytest.raises(QualityGateError):
+        jobs.daily_warehouse_run(spark, sf0001, out_dir=os.path.join(scratch_dir, "b"))
 
 
 def test_replace_never_appends(spark, sf0001, scratch_dir):
@@ -71,20 +73,48 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch_dir):
     refresh_lake(spark, feed.where(F.col("ingested_at") >= cutoff), meta, inc, run_time).collect()
     build_lake(spark, feed, meta, full, run_time)
     for name in schemas.WAREHOUSE_TABLES + ("current_bars",):
-        assert _table_rows(spark, inc, name) == _table_rows(spark, full, name), name
+        a, b = (sorted(map(tuple, read_lake_table(spark, lake, name).collect()), key=str) for lake in (inc, full))
+        assert a == b, name
 
 
-def test_schema_is_created_once_and_loads_keep_it(spark, sf0001, scratch_dir):
-    root = os.path.join(scratch_dir, "wh")
-    assert wh.create_warehouse_schema(spark, root) == list(schemas.WAREHOUSE_SCHEMAS)
-    assert wh.create_warehouse_schema(spark, root) == []
-    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-        assert wh.read_table(spark, root, name).count() == 0
+def test_loaded_tables_have_the_declared_schemas(spark, sf0001, scratch_dir):
     staged = jobs.features(spark, sf0001).withColumn("sector", F.lit("S"))
-    wh.load_warehouse(spark, staged, jobs.read_meta(spark, sf0001), root, dt.datetime(2027, 1, 1))
+    versions = wh.load_warehouse(spark, staged, jobs.read_meta(spark, sf0001), scratch_dir, dt.datetime(2027, 1, 1))
     for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-        got = wh.read_table(spark, root, name).schema
-        assert [(f.name, f.dataType) for f in got] == [(f.name, f.dataType) for f in schema], name
+        got = wh.read_table(spark, scratch_dir, name)
+        assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in schema], name
+        assert got.count() == spark.read.parquet(versions[name]).count()
+
+
+def test_readers_keep_their_version_and_failed_loads_change_nothing(spark, scratch_dir):
+    wh.replace_table(spark.range(3), scratch_dir, "numbers")
+    old = wh.read_table(spark, scratch_dir, "numbers")
+    wh.replace_table(spark.range(5), scratch_dir, "numbers")
+    assert (old.count(), wh.read_table(spark, scratch_dir, "numbers").count()) == (3, 5)
+    with pytest.raises(Exception):
+        wh.replace_table(spark.range(9).select(F.raise_error("stop").alias("id")), scratch_dir, "numbers")
+    assert wh.read_table(spark, scratch_dir, "numbers").count() == 5
+    with pytest.raises(LookupError):
+        wh.read_table(spark, scratch_dir, "letters")
+
+
+def test_warehouse_jobs_run_side_by_side_on_one_folder(spark, sf0001, scratch_dir):
+    bars = jobs.gated(spark, sf0001)
+    tickers = bars.select("ticker").distinct().count()
+    run = lambda job: job(spark, sf0001, out_dir=scratch_dir).collect()
+    with ThreadPoolExecutor(4) as pool:
+        load, counts, summary, replaced = pool.map(run, (
+            jobs.warehouse_load, jobs.warehouse_row_counts, jobs.warehouse_summary, jobs.warehouse_replace))
+    expected = {"fact_daily_prices": bars.count(), "dim_tickers": tickers, "analytics_returns": tickers,
+                "analytics_signals": tickers}
+    for rows in (load, counts):
+        assert expected.items() <= {r["table_name"]: r["row_count"] for r in rows}.items()
+    assert len(replaced) == tickers
+    sections = {s: [r for r in summary if r["section"] == s] for s in ("tables", "returns", "signals")}
+    assert expected.items() <= {r["name"]: r["row_count"] for r in sections["tables"]}.items()
+    best = [(r["ticker"], r["sharpe_ratio"]) for r in jobs.top_sharpe(spark, sf0001).collect()]
+    assert [(r["name"], r["sharpe_ratio"]) for r in sorted(sections["returns"], key=lambda r: r["rank"])] == best
+    assert len(sections["signals"]) == tickers
 
 
 def test_universe_extract_pruning_keeps_every_row(spark, odd_dir):
@@ -98,7 +128,6 @@ def test_universe_extract_pruning_keeps_every_row(spark, odd_dir):
 
 
 def test_refresh_empties_a_bucket_whose_ticker_loses_every_bar(spark, scratch_dir):
-    from quantlake.plans.incremental import read_lake_table
     from tests.bars import feed_rows, weekdays
 
     # invented bars: two tickers, then a correction that voids every bar of one
@@ -112,10 +141,10 @@ def test_refresh_empties_a_bucket_whose_ticker_loses_every_bar(spark, scratch_di
     run_time = dt.datetime(2021, 3, 10)
     inc, full = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "full")
     build_lake(spark, feed_rows(spark, first), meta, inc, run_time, buckets=8)
-    refresh_lake(spark, feed_rows(spark, voided), meta, inc, run_time, buckets=8).collect()
+    refresh_lake(spark, feed_rows(spark, voided), meta, inc, run_time).collect()
     build_lake(spark, feed_rows(spark, first + voided), meta, full, run_time, buckets=8)
     fact = read_lake_table(spark, inc, "fact_daily_prices")
-    stored = wh.read_table(spark, inc, "fact_daily_prices")
+    stored = stored_table(spark, inc, "fact_daily_prices")
     # with 8 buckets the two tickers land in different buckets (4 and 1)
     assert stored.select("ticker_bucket").distinct().count() == 1
     assert fact.where("ticker = 'AAA1X'").count() == 0
