@@ -65,8 +65,8 @@ class ByteBpe:
         self.first_edge = Memo(lambda token: self._edge(token, 0))
         self.last_edge = Memo(lambda token: self._edge(token, 1))
         self.shorter = Memo(self._shorter)
-        self.compatible = Memo(self._compatible, entries=1_000_000)
-        self.pieces = Memo(lambda piece: self.encode_piece(utf8(piece)), entries=1_000_000)
+        self.compatible = Memo(self._compatible)
+        self.pieces = Memo(lambda piece: self.encode_piece(utf8(piece)))
 
     def merge(self, data: bytes, below: int | None = None) -> list[bytes]:
         """Join the adjacent pair of least rank, leftmost first, while that rank is under ``below``."""
