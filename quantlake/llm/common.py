@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 #: Entries a worker keeps in one memo table before it starts afresh. This only
 #: bounds memory: a dropped entry is computed again when it is next needed.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 
 #: Words are the stretches between ASCII white space, as bytes.split() cuts them.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -61,17 +61,20 @@ def train(sample: DataFrame, features: Callable[[], Callable[[str], tuple]], siz
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"], "label": rows["label"],
                 "ids": [i.astype("<i4").tobytes() for i, _ in found],
-                "vals": [v.astype("<f4").tobytes() for _, v in found],
+                # Values that are all 1 need not be sent.
+                "vals": [b"" if (v == 1).all() else v.astype("<f4").tobytes() for _, v in found],
             })
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts).sort_values(["doc_id", "label"])
-        x = [(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4").astype(float))
-             for i, v in zip(rows["ids"], rows["vals"])]
-        w = how.fit(x, rows["label"].to_numpy(float), size)
+        found = []
+        for rows in batches:
+            found += zip(rows["doc_id"].tolist(), rows["label"].tolist(), rows["ids"], rows["vals"])
+            del rows
+        found.sort(key=lambda row: row[:2])
+        one = np.ones(1, "<f4")
+        x = [(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4") if v else np.broadcast_to(one, len(i) // 4))
+             for _, _, i, v in found]
+        w = how.fit(x, np.array([row[1] for row in found], float), size)
         kept = np.flatnonzero(w)
         yield pd.DataFrame({"id": kept, "w": w[kept]})
 

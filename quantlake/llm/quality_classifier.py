@@ -27,7 +27,7 @@ from quantlake.llm.linear import Ftrl, sigmoid, train
 
 SLOT_BITS = 18
 #: Most labelled documents the classifier is fitted on.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 8_000
 #: Documents scoring at least this much count as good.
 KEEP_FROM = 0.3
 

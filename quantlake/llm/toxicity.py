@@ -41,7 +41,7 @@ SYMBOLS = 30
 
 SLOT_BITS = 18
 #: Most labelled documents the scorer is fitted on.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 8_000
 #: Letters from a word's start that one feature covers, least and most.
 BEGINNING = (4, 8)
 TOXIC_FROM = 0.5
@@ -78,7 +78,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
         for rows in batches:
             for text in rows["text"]:
                 words.update((text or "").lower().split())
-            if len(words) > 200_000:
+            if len(words) > 100_000:
                 add()
         add()
         used = np.flatnonzero(cells)
