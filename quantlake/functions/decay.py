@@ -42,7 +42,7 @@ def block_size(*factors: float) -> int:
 def add_decayed_sums(
     df: DataFrame,
     sums: dict[str, tuple],
-    partition: str,
+    partition: str | tuple[str, ...],
     order: str,
     row_index: str,
 ) -> DataFrame:
@@ -54,8 +54,9 @@ def add_decayed_sums(
     ``order``). Factors of 0 give the input itself; a factor of 1 gives the
     plain running sum.
     """
+    series = (partition,) if isinstance(partition, str) else partition
     for group in _shared_blocks(sums):
-        df = _add_sums(df, group, partition, order, row_index)
+        df = _add_sums(df, group, series, order, row_index)
     return df
 
 
@@ -71,18 +72,18 @@ def _shared_blocks(sums: dict[str, tuple]) -> list[dict[str, tuple]]:
     return groups
 
 
-def _add_sums(df: DataFrame, sums: dict[str, tuple], partition: str, order: str, row_index: str) -> DataFrame:
+def _add_sums(df: DataFrame, sums: dict[str, tuple], series: tuple[str, ...], order: str, row_index: str) -> DataFrame:
     size = block_size(*[d for _, d in sums.values()])
     blk = "_decay_block"
     pos = "_decay_pos"
     df = df.withColumn(blk, F.floor(F.col(row_index) / F.lit(size))).withColumn(
         pos, (F.col(row_index) % F.lit(size)).cast("int")
     )
-    in_block = Window.partitionBy(partition, blk).orderBy(order).rowsBetween(
+    in_block = Window.partitionBy(*series, blk).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     # Same sort order as ``in_block`` (partition, block, order), so Spark sorts once.
-    earlier = Window.partitionBy(partition).orderBy(blk, order).rowsBetween(
+    earlier = Window.partitionBy(*series).orderBy(blk, order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     last_pos = F.lit(size - 1)
@@ -95,7 +96,7 @@ def _add_sums(df: DataFrame, sums: dict[str, tuple], partition: str, order: str,
             plain[name] = x
         elif d >= 1.0:
             plain[name] = F.sum(x).over(
-                Window.partitionBy(partition).orderBy(order).rowsBetween(
+                Window.partitionBy(*series).orderBy(order).rowsBetween(
                     Window.unboundedPreceding, Window.currentRow))
         else:
             dl = F.lit(float(d))

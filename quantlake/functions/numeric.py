@@ -50,3 +50,8 @@ def clip_unit(c) -> Column:
 def above(a, b, tol: float = TIE_TOLERANCE) -> Column:
     """1 when a exceeds b by more than ``tol``, else 0 (NULL gives 0)."""
     return F.when((_col(a) - _col(b)) > tol, F.lit(1)).otherwise(F.lit(0))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

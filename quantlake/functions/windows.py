@@ -11,9 +11,9 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def by_ticker(partition: str = "ticker", order=("date",)) -> WindowSpec:
-    """Rows of one ticker, oldest first."""
-    return Window.partitionBy(partition).orderBy(*order)
+def by_ticker(per: tuple[str, ...] = ()) -> WindowSpec:
+    """Rows of one ticker, oldest first; ``per`` names columns that keep series of one ticker apart."""
+    return Window.partitionBy(*per, "ticker").orderBy("date")
 
 
 def trailing(w: WindowSpec, n: int) -> WindowSpec:
@@ -26,9 +26,9 @@ def running(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def whole(partition: str = "ticker") -> WindowSpec:
-    """Every row of the partition, whatever the current row."""
-    return Window.partitionBy(partition)
+def whole(per: tuple[str, ...] = ()) -> WindowSpec:
+    """Every row of the ticker, whatever the current row."""
+    return Window.partitionBy(*per, "ticker")
 
 
 def rolling(func, c, n: int, w: WindowSpec, min_count: int | None = None,

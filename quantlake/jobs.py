@@ -596,9 +596,24 @@ def universe_extract(spark, data_dir, out_dir=None, run_time=None):
     return extracted
 
 
+def universe_warehouse_run(spark, data_dir, out_dir=None):
+    """The whole daily job for every requested run; one row per run with its outcome."""
+    from quantlake.plans.universe_runs import run_universes
+
+    requests = spark.read.schema(schemas.RUN_REQUESTS).parquet(table(data_dir, "run_requests"))
+    offered = spark.read.schema(schemas.VENDOR_BARS).parquet(table(data_dir, "vendor_bars"))
+    root = f"{lake_root(spark, data_dir, out_dir)}/universe_runs"
+    return run_universes(spark, requests, offered, read_meta(spark, data_dir), root)
+
+
 # ── streaming ──────────────────────────────────────────────────────────────
 
 
+def feed_files(data_dir: str) -> str:
+    """A glob that names the feed's files inside the input folder."""
+    return f"{data_dir.rstrip('/')}/bar_feed*.parquet"
+
+
 def bar_feed_stream_upsert(spark, data_dir, out_dir=None):
     """Stream the feed into the keyed bars table; return the table.
 
@@ -608,6 +623,16 @@ def bar_feed_stream_upsert(spark, data_dir, out_dir=None):
     from quantlake.streaming.upsert import run_bar_upsert
 
     root = f"{lake_root(spark, data_dir, out_dir)}/stream"
-    # A glob names the feed's files inside the input folder.
-    source = f"{data_dir.rstrip('/')}/bar_feed*.parquet"
-    return run_bar_upsert(spark, source, f"{root}/bars", f"{root}/progress")
+    return run_bar_upsert(spark, feed_files(data_dir), f"{root}/bars", f"{root}/progress")
+
+
+def stream_compaction(spark, data_dir, out_dir=None, compact_every=10):
+    """Stream the feed into a table kept compact; return each ticker's bars at the end of every year."""
+    from quantlake.streaming.upsert import compact, has_loose_segments, run_bar_upsert, yearly_summary
+
+    root = f"{lake_root(spark, data_dir, out_dir)}/compact_stream"
+    bars = f"{root}/bars"
+    run_bar_upsert(spark, feed_files(data_dir), bars, f"{root}/progress", compact_every=compact_every)
+    if has_loose_segments(spark, bars):
+        compact(spark, bars)
+    return yearly_summary(spark, bars)

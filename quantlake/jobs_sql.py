@@ -378,6 +378,22 @@ SELECT ticker, min(date) AS from_date, max(date) AS to_date,
        count(*) FILTER (WHERE NOT bad) AS missing_days, count(*) FILTER (WHERE bad) AS bad_days
 FROM runs GROUP BY ticker, run""")
 
+#: Each year's table is merged anew from the deliveries up to the year's end.
+STREAM_COMPACTION_SQL = """
+WITH years AS (
+  SELECT unnest(range(min(year(ingested_at)), max(year(ingested_at)) + 1)) AS snapshot_year FROM bar_feed
+),
+latest AS (
+  SELECT snapshot_year, ticker, TRY_CAST(date AS DATE) AS date, volume, ingested_at
+  FROM bar_feed JOIN years ON year(ingested_at) <= snapshot_year
+  QUALIFY row_number() OVER (
+    PARTITION BY snapshot_year, ticker, TRY_CAST(date AS DATE)
+    ORDER BY ingested_at DESC, extract_id DESC) = 1
+)
+SELECT CAST(snapshot_year AS INTEGER) AS snapshot_year, ticker, count(*) AS bars, max(date) AS last_date,
+       CAST(sum(volume) AS BIGINT) AS total_volume, max(ingested_at) AS last_ingested_at
+FROM latest GROUP BY snapshot_year, ticker"""
+
 #: Job name -> the SQL statement of its result.
 EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): sql

@@ -74,6 +74,7 @@ def add_features(
     rsi_period: int = 14,
     keep_row_index: bool = False,
     textbook: bool = False,
+    per: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the 30 feature columns to gated bars.
 
@@ -83,9 +84,10 @@ def add_features(
 
     ``bars`` needs ticker, date, open, high, low, close and volume with unique
     (ticker, date) and, as gated bars have, no NULL close or volume; other
-    columns pass through.
+    columns pass through. ``per`` names columns that keep several series of one
+    ticker apart, such as the run that each belongs to.
     """
-    w = by_ticker()
+    w = by_ticker(per)
     close, open_, high, low = F.col("close"), F.col("open"), F.col("high"), F.col("low")
     volume = F.col("volume").cast("double")
     prev_close = F.lag("close").over(w)
@@ -176,7 +178,7 @@ def add_features(
             "_avg_gain": ("_gain", d_rsi),
             "_avg_loss": ("_loss", d_rsi),
         },
-        partition="ticker",
+        partition=(*per, "ticker"),
         order="date",
         row_index=ROW_INDEX,
     )

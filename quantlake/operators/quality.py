@@ -60,7 +60,7 @@ def missing_columns(raw: DataFrame) -> list[str]:
     return [c for c in schemas.REQUIRED_BAR_COLUMNS if c not in present]
 
 
-def _complete(raw: DataFrame) -> DataFrame:
+def _complete(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Required columns, NULL-filled when absent, NaN turned into NULL."""
     present = set(raw.columns)
     cols = []
@@ -71,26 +71,26 @@ def _complete(raw: DataFrame) -> DataFrame:
         if dtype == "double":
             c = nan_to_null(c.cast("double"))
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return raw.select(*per, *cols)
 
 
-def check_metrics(raw: DataFrame) -> DataFrame:
-    """One row of metrics behind the data checks."""
-    bars = _complete(raw)
-    per_key = bars.groupBy("ticker", "date").agg(
+def check_metrics(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row (for each value of ``per``) of metrics behind the data checks."""
+    bars = _complete(raw, per)
+    per_key = bars.groupBy(*per, "ticker", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in VALUE_COLUMNS],
         F.count_if(prices_contradict()).alias("breaches"),
         F.count_if(F.col("volume") <= 0).alias("bad_volume"),
     )
     sums = ["rows", *[f"null_{c}" for c in VALUE_COLUMNS], "breaches", "bad_volume"]
-    per_ticker = per_key.groupBy("ticker").agg(
+    per_ticker = per_key.groupBy(*per, "ticker").agg(
         *[F.sum(c).alias(c) for c in sums],
         F.sum(F.col("rows") - 1).alias("surplus"),
         F.max("date").alias("latest_date"),
     )
     short = F.col("ticker").isNotNull() & (F.col("rows") < MIN_ROWS_PER_TICKER)
-    return per_ticker.agg(
+    return per_ticker.groupBy(*per).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums + ["surplus"]],
         F.max("latest_date").alias("latest_date"),
         F.count_if(short).cast("bigint").alias("short_tickers"),
@@ -200,7 +200,11 @@ def quality_findings(raw: DataFrame, as_of, stage: str = "raw") -> DataFrame:
 
     ``findings`` is what a check counted, null if a column that it needs is missing.
     """
-    missing = missing_columns(raw)
+    return judge_metrics(check_metrics(raw), as_of, stage, missing_columns(raw))
+
+
+def judge_metrics(metrics: DataFrame, as_of, stage: str, missing: list[str], per: tuple[str, ...] = ()) -> DataFrame:
+    """Seven rows for every row of ``check_metrics``. ``as_of`` is a time or a column."""
     facts = _facts()
 
     def entry(name: str, findings: Column, message: Column) -> Column:
@@ -216,8 +220,8 @@ def quality_findings(raw: DataFrame, as_of, stage: str = "raw") -> DataFrame:
 
     checks = [entry("schema_completeness", F.lit(len(missing)), F.lit("absent=" + (",".join(missing) or "none")))]
     checks += [entry(name, findings, facts[name]) for name, findings in _findings(as_of).items()]
-    return check_metrics(raw).select(F.inline(F.array(*checks))).select(
-        F.lit(stage).alias("stage"), "check_name", "passed", "findings", "message"
+    return metrics.select(*per, F.inline(F.array(*checks))).select(
+        *per, F.lit(stage).alias("stage"), "check_name", "passed", "findings", "message"
     )
 
 

@@ -25,13 +25,13 @@ RETURN_SUMMARY_COLUMNS = (
 )
 
 
-def add_growth(features: DataFrame, textbook: bool = False) -> DataFrame:
+def add_growth(features: DataFrame, textbook: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
     """Add ``growth`` and ``drawdown``; both NULL on a ticker's first bar.
 
     ``textbook=True`` starts the peak at the first close (growth 1), so a fall
     from the first close counts as a drawdown.
     """
-    run = running(by_ticker())
+    run = running(by_ticker(per))
     r = F.col("daily_return")
     df = features.withColumn(
         "growth", F.when(r.isNotNull(), F.product(F.lit(1.0) + r).over(run))
@@ -44,15 +44,15 @@ def add_growth(features: DataFrame, textbook: bool = False) -> DataFrame:
     )
 
 
-def return_summary(features: DataFrame, textbook: bool = False) -> DataFrame:
-    """One row per ticker: the return, risk and win-rate statistics.
+def return_summary(features: DataFrame, textbook: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ticker (and ``per``): the return, risk and win-rate statistics.
 
     Every ticker appears, even with a single bar (then Sharpe is 0, the day
     counts are 0 and everything else is NULL).
     """
-    df = add_growth(features, textbook)
+    df = add_growth(features, textbook, per)
     r = F.col("daily_return")
-    agg = df.groupBy("ticker").agg(
+    agg = df.groupBy(*per, "ticker").agg(
         F.avg(r).alias("_mean"),
         F.stddev_samp(r).alias("_std"),
         F.count(r).alias("_n"),
@@ -64,6 +64,7 @@ def return_summary(features: DataFrame, textbook: bool = False) -> DataFrame:
     )
     std = F.col("_std")
     return agg.select(
+        *per,
         "ticker",
         round_to(F.col("_mean"), 6).alias("avg_daily_return"),
         round_to(std, 6).alias("return_std"),

@@ -24,12 +24,13 @@ def sector_lookup(bars: DataFrame, meta: DataFrame) -> DataFrame:
     ).drop("_meta_sector")
 
 
-def dim_tickers(bars: DataFrame, meta: DataFrame) -> DataFrame:
-    """One row per distinct ticker of ``bars`` with name, sector and exchange."""
-    tickers = bars.select("ticker").distinct()
+def dim_tickers(bars: DataFrame, meta: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct ticker (and ``per``) of ``bars`` with name, sector and exchange."""
+    tickers = bars.select(*per, "ticker").distinct()
     joined = tickers.join(meta.select("ticker", "company_name", "sector", "exchange"),
                          "ticker", "left")
     return joined.select(
+        *per,
         "ticker",
         F.coalesce(F.col("company_name"), F.col("ticker")).alias("company_name"),
         F.coalesce(F.col("sector"), F.lit(UNKNOWN)).alias("sector"),
@@ -37,15 +38,15 @@ def dim_tickers(bars: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def sector_summary(features: DataFrame, meta: DataFrame) -> DataFrame:
-    """Per sector: tickers, mean return and volatility in percent, traded value.
+def sector_summary(features: DataFrame, meta: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Per sector (and ``per``): tickers, mean return and volatility in percent, traded value.
 
     Means weigh every ticker-day the same. Each ticker is first reduced to a
     few partial sums on data already partitioned by ticker; only those rows
     (one per ticker) are shuffled by sector, so a sector holding most of the
     bars costs no more than any other.
     """
-    partial = features.groupBy("ticker").agg(
+    partial = features.groupBy(*per, "ticker").agg(
         F.sum("daily_return").alias("_sum_r"),
         F.count("daily_return").alias("_n_r"),
         F.sum("vol_20d").alias("_sum_v"),
@@ -53,7 +54,7 @@ def sector_summary(features: DataFrame, meta: DataFrame) -> DataFrame:
         F.sum("dollar_volume").alias("_sum_dv"),
     )
     with_sector = sector_lookup(partial, meta)
-    agg = with_sector.groupBy("sector").agg(
+    agg = with_sector.groupBy(*per, "sector").agg(
         F.count("*").alias("ticker_count"),
         F.sum("_sum_r").alias("_sum_r"),
         F.sum("_n_r").alias("_n_r"),
@@ -62,6 +63,7 @@ def sector_summary(features: DataFrame, meta: DataFrame) -> DataFrame:
         F.sum("_sum_dv").alias("_sum_dv"),
     )
     return agg.select(
+        *per,
         "sector",
         F.col("ticker_count").cast("bigint").alias("ticker_count"),
         round_to(safe_div(F.col("_sum_r"), F.col("_n_r")) * F.lit(100.0), 4).alias("avg_return"),

@@ -30,9 +30,9 @@ SIGNAL_COLUMNS = (
 )
 
 
-def latest_rows(features: DataFrame) -> DataFrame:
+def latest_rows(features: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Each ticker's newest bar, with ``anomaly_days`` over its whole history."""
-    part = whole("ticker")
+    part = whole(per)
     return (
         features.withColumns(
             {
@@ -45,7 +45,7 @@ def latest_rows(features: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_values(latest: DataFrame, textbook: bool = False) -> DataFrame:
+def _snapshot_values(latest: DataFrame, textbook: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
     macd = F.col("macd")
     if textbook:
         rsi, macd_out, pct_b = round_to("rsi_14", 2), round_to(macd, 4), round_to("bb_pct_rank", 4)
@@ -54,6 +54,7 @@ def _snapshot_values(latest: DataFrame, textbook: bool = False) -> DataFrame:
         macd_out = F.when(F.abs(macd) > TIE_TOLERANCE, round_to(macd, 4))
         pct_b = F.when(F.col("bb_pct_rank") != 0, round_to("bb_pct_rank", 4))
     return latest.select(
+        *per,
         "ticker",
         F.col("date").alias("latest_date"),
         round_to("close", 4).alias("latest_close"),
@@ -101,15 +102,15 @@ def overall_signal_expr() -> "F.Column":
     return F.when(votes >= 2, F.lit("bullish")).otherwise(F.lit("bearish"))
 
 
-def signal_table(features: DataFrame, textbook: bool = False) -> DataFrame:
-    """The per-ticker signal table (without the load stamp)."""
-    snap = _snapshot_values(latest_rows(features), textbook)
+def signal_table(features: DataFrame, textbook: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
+    """The signal table per ticker (and ``per``), without the load stamp."""
+    snap = _snapshot_values(latest_rows(features, per), textbook, per)
     snap = snap.withColumns(
         {"macd_signal": macd_signal_expr("_macd"),
          "bb_signal": bb_signal_expr("_pct_b", textbook)}
     )
     snap = snap.withColumn("overall_signal", overall_signal_expr())
-    return snap.select(*SIGNAL_COLUMNS)
+    return snap.select(*per, *SIGNAL_COLUMNS)
 
 
 def signal_board(signals: DataFrame) -> DataFrame:

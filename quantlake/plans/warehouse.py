@@ -29,9 +29,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def new_version() -> str:
+    """A name that sorts after those given before."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> str:
     """Publish ``df`` as the table's rows; return the folder of this version."""
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    version = new_version()
     path = f"{table_path(root, name)}/versions/{version}"
     df.write.mode("errorifexists").parquet(path)
     marker = df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1)
@@ -59,23 +64,23 @@ def stamp(df: DataFrame, run_time, column: str = "loaded_at") -> DataFrame:
     return df.withColumn(column, F.lit(run_time).cast("timestamp"))
 
 
-def fact_daily_prices(staging: DataFrame, run_time) -> DataFrame:
+def fact_daily_prices(staging: DataFrame, run_time, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per gated bar: prices, volume, 27 features, version, load time."""
     df = staging
     if "pipeline_version" not in df.columns:
         df = df.withColumn("pipeline_version", F.lit(PIPELINE_VERSION))
     df = stamp(df, run_time)
-    return df.select(*[c for c in schemas.FACT_COLUMNS if c in df.columns])
+    return df.select(*per, *[c for c in schemas.FACT_COLUMNS if c in df.columns])
 
 
-def build_tables(staging: DataFrame, meta: DataFrame, run_time) -> dict[str, DataFrame]:
-    """The five warehouse tables as DataFrames (not yet written)."""
+def build_tables(staging: DataFrame, meta: DataFrame, run_time, per: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The five warehouse tables as DataFrames (not yet written), for each value of ``per``."""
     return {
-        "fact_daily_prices": fact_daily_prices(staging, run_time),
-        "dim_tickers": stamp(dim_tickers(staging, meta), run_time),
-        "analytics_returns": stamp(return_summary(staging), run_time),
-        "analytics_sector": stamp(sector_summary(staging, meta), run_time),
-        "analytics_signals": stamp(signal_table(staging), run_time),
+        "fact_daily_prices": fact_daily_prices(staging, run_time, per),
+        "dim_tickers": stamp(dim_tickers(staging, meta, per), run_time),
+        "analytics_returns": stamp(return_summary(staging, per=per), run_time),
+        "analytics_sector": stamp(sector_summary(staging, meta, per), run_time),
+        "analytics_signals": stamp(signal_table(staging, per=per), run_time),
     }
 
 

@@ -62,6 +62,18 @@ UNIVERSES = T.StructType(
     ]
 )
 
+RUN_REQUESTS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("tickers", T.ArrayType(T.StringType())),
+        T.StructField("lookback_days", T.IntegerType()),
+        T.StructField("as_of", T.TimestampType()),
+    ]
+)
+
+#: End-of-day bars as a vendor offers them (date as text).
+VENDOR_BARS = T.StructType(BAR_FEED.fields[:7])
+
 FEED_LINES = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

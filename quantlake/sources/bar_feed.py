@@ -62,8 +62,8 @@ def cast_types(feed: DataFrame) -> DataFrame:
     return feed.select(*out, *extra)
 
 
-def current_bars(bars: DataFrame, value_columns=_VALUE_COLUMNS) -> DataFrame:
-    """The latest delivery of each (ticker, date).
+def current_bars(bars: DataFrame, value_columns=_VALUE_COLUMNS, per: tuple[str, ...] = ()) -> DataFrame:
+    """The latest delivery of each (ticker, date), for each value of the columns ``per``.
 
     An aggregate on the bar key: Spark combines deliveries map-side before
     the shuffle, so a key re-delivered thousands of times (the intraday
@@ -84,7 +84,8 @@ def current_bars(bars: DataFrame, value_columns=_VALUE_COLUMNS) -> DataFrame:
             *[F.col(c) for c in values],
         )
     ).alias("_latest")
-    return bars.groupBy("ticker", "date").agg(latest).select(
+    return bars.groupBy(*per, "ticker", "date").agg(latest).select(
+        *per,
         "ticker",
         "date",
         *[F.col(f"_latest.{c}").alias(c) for c in values],

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quantlake.sources.bar_feed import load_current_bars
+from quantlake.sources.bar_feed import cast_types, current_bars, load_current_bars
 from quantlake.streaming.upsert import read_upserted_bars, start_bar_upsert, write_batch
 
 
@@ -63,3 +63,16 @@ def test_a_replayed_batch_changes_nothing(spark, sf0001, scratch_dir):
     want = load_current_bars(spark, os.path.join(sf0001, "bar_feed.parquet"))
     got = read_upserted_bars(spark, scratch_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_the_table_can_be_read_as_of_the_end_of_a_year(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(os.path.join(sf0001, "bar_feed.parquet"))
+    # Newest deliveries first, with a snapshot in between.
+    newest_first = F.pmod(-F.year("ingested_at"), F.lit(3))
+    for batch in range(3):
+        write_batch(feed.where(newest_first == batch), "stream", batch, scratch_dir, compact_every=1)
+    first, last = feed.agg(F.min(F.year("ingested_at")), F.max(F.year("ingested_at"))).first()
+    for year in {first, (first + last) // 2, last}:
+        want = current_bars(cast_types(feed.where(F.year("ingested_at") <= year)))
+        got = read_upserted_bars(spark, scratch_dir, year)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
