@@ -14,6 +14,10 @@ need no more than a bounded stretch of text around each candidate:
    builds a compressed FM-index over them, streams the segments through it, and
    reports for every window the least id of a document that has it.
 4. The reports go back to all documents with that segment, as word intervals.
+
+A hash inside a widespread line can gather more text than one index holds. Its
+windows are told apart by the hash of all their words instead, which deals them
+out evenly: equal windows still meet, wherever they stand.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from quantlake.session import materialize
 WINDOW = 50
 #: Words in the runs whose least hash a window is assigned to; a power of two.
 RUN = 8
-#: Words that one index holds. A hash with more text than that is searched index by index.
+#: Words that one index holds. The windows of a hash with more text than that are compared one by one.
 INDEXED_WORDS = 1_000_000
 
 _NO_OWNER = np.iinfo(np.int64).max
@@ -62,8 +66,11 @@ class _Powers:
         return self.up[:count], self.down[:count]
 
 
-def _segments(words: np.ndarray, window: int, powers: _Powers) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, assigned hash and content hash of each segment of one document."""
+def _segments(words: np.ndarray, window: int, powers: _Powers, single: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, assigned hash and content hash of each segment of one document.
+
+    With ``single``, only windows assigned to these hashes count, each as a segment of its own.
+    """
     runs, size = words, 1
     while size < RUN:
         runs = runs[:-size] * _MIX + runs[size:]
@@ -74,16 +81,23 @@ def _segments(words: np.ndarray, window: int, powers: _Powers) -> tuple[np.ndarr
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     if need > width:
         least = np.minimum(least[:width - need], least[need - width:])
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    windows = np.diff(np.append(starts, len(least)))
+    if single is None:
+        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        windows = np.diff(np.append(starts, len(least)))
+    else:
+        starts = np.flatnonzero(np.isin(least.view(np.int64), single))
+        windows = np.ones(len(starts), np.int64)
     up, down = powers.of(len(words))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
     content = (sums[starts + windows + window - 1] - sums[starts]) * down[starts]
     return starts, windows, least[starts].view(np.int64), content.view(np.int64)
 
 
-def document_segments(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, start, windows, key, content``: the segments of every document."""
+def document_segments(docs: DataFrame, window: int = WINDOW, single: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, start, windows, key, content``: the segments of every document.
+
+    With ``single``, an array of keys, the single windows that have one of these.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, powers = Memo(xxhash.xxh64_intdigest), _Powers()
@@ -92,7 +106,7 @@ def document_segments(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 words = utf8(text).split()
                 if len(words) >= window:
-                    found = _segments(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), window, powers)
+                    found = _segments(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), window, powers, single)
                     ids.append(np.full(len(found[0]), doc_id, np.int64))
                     parts.append(found)
             if parts:
@@ -158,6 +172,16 @@ def _search_shard(window: int):
     return run
 
 
+def _repeated_windows(docs: DataFrame, window: int, keys: np.ndarray) -> DataFrame:
+    """``doc_id, first, last`` of each window assigned to one of ``keys`` that a smaller id has too."""
+    windows = materialize(document_segments(docs, window, keys).select("doc_id", "start", "key", "content"), "windows")
+    owners = materialize(
+        windows.groupBy("key", "content").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_doc"))
+        .where(F.col("owner") < F.col("last_doc")).drop("last_doc"), "owners")
+    return windows.join(owners, ["key", "content"]).where(F.col("owner") < F.col("doc_id")).select(
+        "doc_id", F.col("start").alias("first"), (F.col("start") + window - 1).alias("last"))
+
+
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, first, last``: word intervals covered by windows that a smaller id has too."""
     segments = materialize(document_segments(docs, window), "segments")
@@ -165,8 +189,13 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     distinct = segments.groupBy(*same).agg(
         F.min(F.struct("doc_id", "start")).alias("at"), F.max("doc_id").alias("last_doc"))
     keys = segments.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-    shared = distinct.join(keys.where(F.col("lo") < F.col("hi")).select("key"), "key")
-    wanted = shared.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+    shared = materialize(distinct.join(keys.where(F.col("lo") < F.col("hi")).select("key"), "key"), "shared")
+    large = materialize(
+        shared.groupBy("key").agg(F.sum(F.col("windows") + window).alias("words"))
+        .where(F.col("words") > INDEXED_WORDS).select("key"), "large-keys")
+    # Each has more than INDEXED_WORDS words of distinct text, so they are few.
+    large_keys = np.array([r["key"] for r in large.collect()], np.int64)
+    wanted = shared.join(large, "key", "left_anti").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct(*same, "last_doc", F.col("at.start").alias("start"))).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,8 +213,9 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     reports = materialize(shards.mapInPandas(
         _search_shard(window), "key long, content long, windows int, from_window int, run int, owner long"), "reports")
     first = F.col("start") + F.col("from_window")
-    return segments.join(reports, same).where(F.col("owner") < F.col("doc_id")).select(
+    found = segments.join(reports, same).where(F.col("owner") < F.col("doc_id")).select(
         "doc_id", first.alias("first"), (first + F.col("run") + window - 2).alias("last"))
+    return found.unionByName(_repeated_windows(docs, window, large_keys)) if len(large_keys) else found
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 import math
 import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -159,6 +160,32 @@ def test_repeats_go_from_later_documents(spark, monkeypatch, indexed_words):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"], r["text"]) for r in rows} == plain_removal(texts, 50)
 
 
+def test_text_around_a_widespread_line_is_dealt_out(spark, monkeypatch):
+    """No hash brings more text to one search than an index holds, and no repeat is lost."""
+    limit, search_shard = 2_000, substring_dedup._search_shard
+
+    def strict(window):
+        search = search_shard(window)
+
+        def run(batches):
+            rows = list(batches)
+            words = Counter()
+            for batch in rows:
+                for key, text in zip(batch["key"], batch["words"]):
+                    words[key] += len(text.split())
+            assert max(words.values(), default=0) <= limit
+            yield from search(iter(rows))
+
+        return run
+
+    monkeypatch.setattr(substring_dedup, "INDEXED_WORDS", limit)
+    monkeypatch.setattr(substring_dedup, "_search_shard", strict)
+    line = prose(7, 45)
+    texts = [f"{prose(i % 90, 60)} {line} {prose(i % 90 + 500, 60)}" for i in range(100)]
+    rows = substring_dedup.remove_repeats(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"], r["text"]) for r in rows} == plain_removal(texts, 50)
+
+
 def test_no_documents_no_repeats(spark):
     assert substring_dedup.remove_repeats(documents(spark, ["a"]).limit(0)).collect() == []
 
