@@ -17,8 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Leading path segments that a pattern can hold.
-PATH_SEGMENTS = 2
+
+def _plain(pattern):
+    """Patterns as they are compared: lower case, no surrounding white space or closing slash."""
+    return F.regexp_replace(F.lower(F.trim(pattern)), "/+$", "")
+
+
+def deepest_path(entries: DataFrame) -> int:
+    """Greatest number of path segments in a pattern of the list."""
+    segments = F.size(F.split(_plain(F.col("pattern")), "/")) - 1
+    return entries.where(F.col("pattern").isNotNull()).agg(F.max(segments).alias("n")).first()["n"] or 0
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -29,9 +37,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     time the one with the greatest category counts, an actual category before a
     removal. Entries without pattern or time are ignored.
     """
-    pattern = F.regexp_replace(F.lower(F.trim("pattern")), "/+$", "")
     dated = (
-        entries.select(pattern.alias("pattern"), "category", F.col("listed_at").alias("valid_from"))
+        entries.select(_plain(F.col("pattern")).alias("pattern"), "category", F.col("listed_at").alias("valid_from"))
         .where((F.col("pattern") != "") & F.col("valid_from").isNotNull())
         .groupBy("pattern", "valid_from")
         .agg(F.max("category").alias("category"))
@@ -43,8 +50,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where(F.col("category").isNotNull())
 
 
-def url_patterns(url, path_segments: int = PATH_SEGMENTS):
-    """Array of the patterns that can match a URL column, longest host and path included.
+def url_patterns(url, path_segments: int):
+    """Array of the patterns with up to ``path_segments`` path segments that can match a URL column.
 
     Scheme, user, port, query and fragment play no part; hosts are compared in
     lower case. A URL without a host has none.
@@ -64,7 +71,7 @@ def url_patterns(url, path_segments: int = PATH_SEGMENTS):
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_distinct(both))
 
 
-def filter_captures(captures: DataFrame, entries: DataFrame, path_segments: int = PATH_SEGMENTS) -> DataFrame:
+def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``page_id, fetched_at, blocked, pattern, category, listed_at`` for every capture.
 
     ``pattern``, ``category`` and ``listed_at`` describe the deciding entry and are
@@ -72,7 +79,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, path_segments: int
     URL or fetch time. Captures equal in page, URL and fetch time count once.
     """
     tested = captures.select(
-        "page_id", "fetched_at", "url", F.explode_outer(url_patterns(F.col("url"), path_segments)).alias("tested"))
+        "page_id", "fetched_at", "url", F.explode_outer(url_patterns(F.col("url"), deepest_path(entries))).alias("tested"))
     active = (
         (F.col("tested") == F.col("pattern"))
         & (F.col("valid_from") <= F.col("fetched_at"))

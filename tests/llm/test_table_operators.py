@@ -139,3 +139,14 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert all(r["blocked"] == (r["category"] is not None) for r in rows)
     assert url_filters.filter_captures(captures.limit(0), entries).collect() == []
     assert not any(r["blocked"] for r in url_filters.filter_captures(captures, entries.limit(0)).collect())
+
+
+def test_entries_match_at_any_depth(spark):
+    entries = spark.createDataFrame([
+        ("deep.example/a/b/c", "three", day(1)), ("deep.example/a/b/c/d/e/", "five", day(1)), ("deep.example/a", "one", day(1)),
+    ], "pattern string, category string, listed_at timestamp")
+    paths = ["a/b/c", "a/b/c/d/x", "a/b/c/d/e/f?g", "a/b/x", "b/c"]
+    captures = spark.createDataFrame(
+        [(i, f"http://www.deep.example/{p}", day(2)) for i, p in enumerate(paths)], "page_id long, url string, fetched_at timestamp")
+    rows = url_filters.filter_captures(captures, entries).collect()
+    assert {r["page_id"]: r["category"] for r in rows} == {0: "three", 1: "three", 2: "five", 3: "one", 4: None}
