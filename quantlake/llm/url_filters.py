@@ -76,10 +76,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``pattern``, ``category`` and ``listed_at`` describe the deciding entry and are
     null for captures that no active entry matches, among them those without a
-    URL or fetch time. Captures equal in page, URL and fetch time count once.
+    URL or fetch time. Equal captures have a row each.
     """
     tested = captures.select(
-        "page_id", "fetched_at", "url", F.explode_outer(url_patterns(F.col("url"), deepest_path(entries))).alias("tested"))
+        "page_id", "fetched_at", "url", F.posexplode_outer(url_patterns(F.col("url"), deepest_path(entries))).alias("nth", "tested"))
     active = (
         (F.col("tested") == F.col("pattern"))
         & (F.col("valid_from") <= F.col("fetched_at"))
@@ -89,7 +89,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return (
         tested.join(validity_intervals(entries), active, "left")
         .groupBy("page_id", "fetched_at", "url")
-        .agg(F.max(F.when(F.col("pattern").isNotNull(), hit)).alias("hit"))
+        # A pattern has one entry at a time, so each capture has one row for its first pattern.
+        .agg(F.max(F.when(F.col("pattern").isNotNull(), hit)).alias("hit"),
+             F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("captures"))
+        .withColumn("capture", F.explode(F.sequence(F.lit(1), F.col("captures").cast("int"))))
         .select(
             "page_id", "fetched_at", F.col("hit").isNotNull().alias("blocked"), F.col("hit.pattern").alias("pattern"),
             F.col("hit.category").alias("category"), F.col("hit.valid_from").alias("listed_at"))

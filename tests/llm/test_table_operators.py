@@ -128,12 +128,12 @@ def test_captures_meet_the_list_of_their_day(spark):
     ], "pattern string, category string, listed_at timestamp, url int")
     captures = spark.createDataFrame([
         (1, "http://www.BAD.example:80/x?q", day(4)), (2, "http://www.bad.example/x", day(5)), (3, "//u@bad.example", day(10)),
-        (4, "https://bad.example/Ads/1", day(7)), (5, "https://notbad.test/", day(7)), (6, None, day(7)),
+        (4, "https://bad.example/Ads/1", day(7)), (5, "https://notbad.test/", day(7)), (6, None, day(7)), (6, None, day(7)),
         (7, "http://bad.example", None), (8, "twice.example", day(4)), (9, "http://twice.example#x", day(4)),
         (2, "http://www.bad.example/x", day(5)), (10, "http://bad.example./", day(25)),
     ], "page_id long, url string, fetched_at timestamp").withColumn("pattern", F.lit("clash"))
     rows = url_filters.filter_captures(captures, entries).collect()
-    assert len(rows) == 10
+    assert sorted(r["page_id"] for r in rows) == [1, 2, 2, 3, 4, 5, 6, 6, 7, 8, 9, 10]
     assert {r["page_id"]: r["category"] for r in rows} == {
         1: "tld", 2: "spam", 3: "tld", 4: "ads", 5: None, 6: None, 7: None, 8: None, 9: "b", 10: "spam"}
     assert all(r["blocked"] == (r["category"] is not None) for r in rows)
