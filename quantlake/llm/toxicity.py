@@ -2,13 +2,15 @@
 
 Insults are disguised by digits and signs that look like letters (``1d10t``), by
 letters set apart (``i d i o t``, ``i-d-i-o-t``) and by repetition
-(``idiooooot``). Such spellings come from a noisy channel: each disguised stretch
+(``idiooooot``, ``iddiott``). Such spellings come from a noisy channel: each disguised stretch
 is a lattice of what every character may stand for, and a Viterbi search finds
 the reading that is most probable under a character language model of the
 corpus. The restored words are then scored by a sparse logistic regression over
 their beginnings.
 
-Ordinary words have one reading only, so only the odd ones are decoded.
+Ordinary words have one reading only, so only the odd ones are decoded. Signs at
+the ends of a word may be decoration or letters (``a$$``), and doubled letters may
+be right, so such words count in both readings.
 """
 
 from __future__ import annotations
@@ -48,8 +50,11 @@ TOXIC_FROM = 0.5
 
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
-_APART = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
+_APART = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 _CORE = re.compile(r"[\w@$|€£(](?:.*\w)?", re.DOTALL)
+_SIGNS = "".join(c for c in LOOKALIKES if not c.isalnum())
+_SAME_SIGNS = re.compile(rf"([{re.escape(_SIGNS)}])\1*")
 
 
 def _symbol(char: str) -> int:
@@ -98,22 +103,26 @@ class Restorer:
         self.cost = model.tolist()
         self.restored = Memo(self._restore)
 
-    def _readings(self, text: str, i: int) -> list[tuple[str, float]]:
+    def _readings(self, text: str, i: int, doubled: bool, signs: bool) -> list[tuple[str, float]]:
         """What the character at ``i`` may stand for, with costs; an empty text passes over it."""
         char = text[i]
-        found = [(char, 0.0), *((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(char, ""))]
+        found = [*([(char, 0.0)] if signs or char not in _SIGNS else []), *((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(char, ""))]
         repeated = i > 0 and text[i - 1] == char and char in (text[i - 2:i - 1], text[i + 1:i + 2])
-        if char in SEPARATORS or repeated:
+        if char in SEPARATORS or repeated or (doubled and i > 0 and text[i - 1] == char and char.isalpha()):
             found.append(("", SKIP_COST))
         return found
 
-    def decode(self, text: str) -> str:
-        """The most probable reading of a lower-case stretch of text."""
+    def decode(self, text: str, doubled: bool = False, signs: bool = True) -> str:
+        """The most probable reading of a lower-case stretch of text.
+
+        With ``doubled``, one of two equal letters may be passed over; without
+        ``signs``, signs that look like letters are letters.
+        """
         # For each pair of last symbols: the cost so far and the reading as a linked list.
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(_BORDER, _BORDER): (0.0, None)}
         for i in range(len(text)):
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for char, price in self._readings(text, i):
+            for char, price in self._readings(text, i, doubled, signs):
                 c = _symbol(char) if char else None
                 for (a, b), (cost, reading) in paths.items():
                     if c is None:
@@ -130,16 +139,31 @@ class Restorer:
             chars.append(char)
         return "".join(reversed(chars))
 
-    def _restore(self, word: str) -> str:
-        core = _CORE.search(word)
-        core = core[0] if core else ""
+    def _restore(self, word: str) -> tuple[str, ...]:
+        """The readings of a word, first the one without signs at its end."""
+        match = _CORE.search(word)
+        core = match[0] if match else ""
         odd = _REPEATED.search(core) or (not core.isalpha() and _LETTER_RUN.search(core))
-        return self.decode(core) if odd else core
+        found = [self.decode(core) if odd else core]
+        if _DOUBLED.search(core):
+            found.append(self.decode(core, doubled=True))
+        if _LETTER_RUN.search(core):
+            found += [self.decode(stretch, signs=False) for stretch in self._with_signs(word, *match.span())]
+        return tuple(found)
+
+    @staticmethod
+    def _with_signs(word: str, start: int, end: int) -> list[str]:
+        """The core of a word with the look-alike signs before it, after it, or both."""
+        starts, ends = {start, len(word[:start].rstrip(_SIGNS))}, [end]
+        # Features reach no further into a word, so more signs would not change them.
+        while ends[-1] - end < BEGINNING[1] and (same := _SAME_SIGNS.match(word, ends[-1])):
+            ends.append(same.end())
+        return [word[a:b] for a in starts for b in ends if (a, b) != (start, end)]
 
     def words(self, text: str) -> set[str]:
         """The distinct words of a text, restored; letters set apart are also read as one stretch."""
         text = text.lower()
-        found = set(map(self.restored.__getitem__, set(text.split())))
+        found = set().union(*map(self.restored.__getitem__, set(text.split())))
         found.update(self.decode(" ".join(m[0].split())) for m in _APART.finditer(text))
         return found
 

@@ -227,3 +227,13 @@ def test_restoring_disguised_words(spark):
     docs = documents(spark, ["the idiot and the other idiot are stupid today 2024 b2b"] * 5)
     words = toxicity.Restorer(toxicity.character_model(docs)).words("1D10T i.d.i.o.t idiooooot 2024 plain")
     assert {"idiot", "2024", "plain"} == words
+
+
+@pytest.mark.parametrize("disguised, word", [
+    ("a$$", "ass"), ("a$$!!", "ass"), ("5h!+", "shit"), ("!diot", "idiot"), ("iddiott", "idiot"), ("a s s", "ass"),
+    ("i  d  i  o  t", "idiot"), ("idiot!", "idiot"), ("letter", "letter"),
+])
+def test_disguises_at_word_ends_doubled_and_set_apart(spark, disguised, word):
+    """The texts are made up for the test."""
+    model = toxicity.character_model(documents(spark, ["the idiot and the ass are a shit letter today!"] * 5))
+    assert word in toxicity.Restorer(model).words(disguised)
