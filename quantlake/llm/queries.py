@@ -11,6 +11,7 @@ from quantlake.llm import (
     nearest_neighbours,
     quality_classifier,
     secret_scan,
+    sharding,
     simhash_dedup,
     substring_dedup,
     threshold_search,
@@ -89,3 +90,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", in_holdout(F.col("doc_id")).alias("held_out"),
         toxicity.toxicity_score(F.col("text"), model, weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document among 40 equal shards, and its shard among 41."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.shard_records(docs, "doc_id", [1.0] * 40).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
