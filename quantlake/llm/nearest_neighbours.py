@@ -3,7 +3,8 @@
 A pseudo-rotation, three rounds of random signs and a fast Hadamard transform,
 turns each vector; its hash is the signed axis it then lies nearest to. Several
 tables use different signs. A query looks into the buckets of the axes nearest to
-it in each table, and what it finds there is ranked by exact distance.
+it in each table and adds up, for every vector that it meets there, how far it reaches
+along those axes itself. The vectors with the largest sums are ranked by exact distance.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.vector_search import NEIGHBOURS, matrix, parts, ranked, usable
+from quantlake.llm.vector_search import NEIGHBOURS, matrix, search_blocks, usable
 from quantlake.session import materialize
 
-TABLES = 8
+TABLES = 16
 #: Buckets that a query looks into per table, as a share of the table's buckets.
-PROBED = 1 / 8
+PROBED = 1 / 4
+#: Vectors that are ranked by exact distance, as a share of all, and at least so many per neighbour.
+RANKED, RANKED_EACH = 1 / 5, 10
 SEED = 7
 
 
@@ -51,77 +54,68 @@ class CrossPolytope:
             yield np.concatenate([turned, -turned], axis=1)
 
 
-def _nearest(queries: pd.DataFrame, block: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    """The nearest rows of one block for each query, by exact distance."""
-    ids, rows = block["vec_id"].to_numpy(), matrix(block["vector"]) if len(block) else None
-    found = []
-    for query_id, query in zip(queries["query_id"], queries["vector"]) if len(block) else ():
-        distance = np.sqrt(np.square(rows - query).sum(axis=1))
-        other = np.flatnonzero(ids != query_id)
-        if len(other) > neighbours:
-            limit = np.partition(distance[other], neighbours - 1)[neighbours - 1]
-            other = other[distance[other] <= limit]
-        best = other[np.lexsort((ids[other], distance[other]))[:neighbours]]
-        found += zip([query_id] * len(best), ids[best].tolist(), distance[best].tolist())
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+class Buckets:
+    """The tables of one block of vectors: its positions, grouped by bucket."""
+
+    def __init__(self, codes: np.ndarray, buckets: int):
+        self.count = len(codes)
+        self.order = np.argsort(codes, axis=0, kind="stable").T
+        self.starts = np.stack([np.searchsorted(np.sort(column), np.arange(buckets + 1)) for column in codes.T])
+
+    def candidates(self, axes: np.ndarray, probed: int, least: int) -> np.ndarray:
+        """The ``least`` positions met with the largest sums, and all that tie with the last of them."""
+        met, reach = [], []
+        for table, along in enumerate(axes):
+            for bucket in np.argpartition(-along, probed - 1)[:probed]:
+                inside = self.order[table, self.starts[table, bucket]:self.starts[table, bucket + 1]]
+                met.append(inside)
+                reach.append(np.full(len(inside), along[bucket]))
+        sums = np.bincount(np.concatenate(met), np.concatenate(reach), self.count)
+        return np.flatnonzero(sums >= np.partition(sums, -least)[-least]) if least < self.count else np.arange(self.count)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, tables: int = TABLES, probed: float = PROBED
+    vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, tables: int = TABLES, probed: float = PROBED,
+    ranked: float = RANKED,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors found for each query, nearest first.
 
     ``vectors`` has ``vec_id, embedding``; ``is_query`` is a condition on ``vec_id``.
     ``score`` is the Euclidean distance of the original vectors; ties go to the smaller id.
-    Zero vectors have no direction and take no part, nor do null ones or ones
-    with null or non-finite components. Each query looks into enough buckets to
-    meet ``neighbours`` others if there are as many. A bucket of any size is
-    searched in blocks, so many equal vectors do not meet in one task.
+    Hashes see directions only, so the vectors should have similar norms. Vectors of each
+    length are searched among themselves. Zero vectors have no direction and take no
+    part, nor do null and empty ones, ones with null or non-finite components and rows without an
+    id; rows with one id count once. An empty table gives an empty result. Small tables are
+    searched completely.
     """
     nonzero = usable(vectors).where(F.exists("vector", lambda x: x != 0))
-    first = nonzero.select(F.size("vector").alias("length")).first()
-    polytope = CrossPolytope(first["length"] if first else 1, tables)
-    buckets = 2 * polytope.size
 
     def hash_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if len(rows):
-                codes = np.stack([axes.argmax(axis=1) for axes in polytope.axes(matrix(rows["vector"]))], axis=1)
-                yield rows.assign(codes=list(codes.astype(np.int32)))
+            for length, part in rows.groupby(rows["vector"].map(len)):
+                codes = [axes.argmax(axis=1) for axes in CrossPolytope(length, tables).axes(matrix(part["vector"]))]
+                yield part.assign(codes=list(np.stack(codes, axis=1).astype(np.int32)))
 
     index = materialize(nonzero.mapInPandas(hash_all, "vec_id long, vector array<double>, codes array<int>"), "index")
-    in_table = index.select("vec_id", "vector", F.posexplode("codes").alias("t", "bucket"))
-    # At most two rows for each table and dimension, whatever the number of vectors.
-    sizes = np.zeros((tables, buckets), np.int64)
-    for row in in_table.groupBy("t", "bucket").count().collect():
-        sizes[row["t"], row["bucket"]] = row["count"]
-    blocks = parts(sizes)
-    asked = index.where(is_query)
-    query_blocks = int(parts(asked.count()))
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        least = max(1, round(buckets * probed))
-        for rows in batches:
-            for t, axes in enumerate(polytope.axes(matrix(rows["vector"])) if len(rows) else ()):
-                nearest = np.argsort(-axes, axis=1, kind="stable")
-                met = np.cumsum(sizes[t][nearest], axis=1)
-                looked = np.maximum(least, 1 + (met <= neighbours).sum(axis=1))
-                for query_id, vector, order, count in zip(rows["vec_id"], rows["vector"], nearest, looked):
-                    chosen = order[:count][sizes[t][order[:count]] > 0]
-                    repeat = blocks[t][chosen]
-                    part = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
-                    yield pd.DataFrame({"query_id": query_id, "vector": [vector] * len(part), "t": t,
-                                        "bucket": np.repeat(chosen, repeat), "part": part})
-
-    queries = asked.select("vec_id", "vector").mapInPandas(
-        probe, "query_id long, vector array<double>, t int, bucket int, part int"
-    ).withColumn("query_part", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
-    split = F.element_at(F.element_at(
-        F.array(*[F.array(*[F.lit(int(n)) for n in row]) for row in blocks]), F.col("t") + 1), F.col("bucket") + 1)
-    dealt = in_table.select(
-        "vec_id", "vector", "t", "bucket", F.pmod(F.xxhash64("vec_id"), split).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_part"))
-    where = ["t", "bucket", "part", "query_part"]
-    found = queries.groupBy(*where).cogroup(dealt.groupBy(*where)).applyInPandas(
-        lambda q, b: _nearest(q, b, neighbours), "query_id long, vec_id long, score double")
-    return ranked(found, neighbours, F.col("score").asc())
+
+    def search(queries: pd.DataFrame, block: pd.DataFrame) -> list[tuple]:
+        ids, rows = block["vec_id"].to_numpy(), matrix(block["vector"])
+        polytope = CrossPolytope(rows.shape[1], tables)
+        buckets = Buckets(matrix(block["codes"]), 2 * polytope.size)
+        looked = max(1, round(2 * polytope.size * probed))
+        # One more, for the query itself.
+        least = 1 + max(RANKED_EACH * neighbours, round(ranked * len(ids)))
+        asked = matrix(queries["vector"])
+        axes, found = np.stack(list(polytope.axes(asked)), axis=1), []
+        for query_id, query, along in zip(queries["vec_id"], asked, axes):
+            near = buckets.candidates(along, looked, least)
+            near = near[ids[near] != query_id]
+            distance = np.sqrt(np.square(rows[near] - query).sum(axis=1))
+            if len(near) > neighbours:
+                close = np.flatnonzero(distance <= np.partition(distance, neighbours - 1)[neighbours - 1])
+                near, distance = near[close], distance[close]
+            best = np.lexsort((ids[near], distance))[:neighbours]
+            found += zip([query_id] * len(best), ids[near[best]].tolist(), distance[best].tolist())
+        return found
+
+    return search_blocks(index, is_query, search, "double", F.asc, neighbours)

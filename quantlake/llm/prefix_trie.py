@@ -63,15 +63,17 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     """``conv_id, depth, high, low, parent_high, parent_low, chars, last``: a row per turn."""
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     turn = F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256)
-    numbered = number_turns(
-        turns.select("conv_id", "turn", turn.alias("digest"), F.length(text).cast("long").alias("chars")), ["digest"])
+    # From here on there are only numbers and digests, so written copies are small.
+    digested = materialize(
+        turns.select("conv_id", "turn", turn.alias("digest"), F.length(text).cast("long").alias("chars")), "turn-digests")
+    numbered = number_turns(digested, ["digest"])
     # Four sums of 32-bit numbers: no sum overflows below two billion turns.
     placed = F.sha2(F.concat_ws(":", F.col("depth").cast("string"), "digest"), 256)
     parts = {f"part{i}": F.conv(F.substring("placed", 1 + 8 * i, 8), 16, 10).cast("long") for i in range(4)}
     terms = numbered.withColumn("placed", placed).withColumns(parts).select(
         "conv_id", "depth", "chars", (F.col("depth") == F.col("depth_total")).alias("last"), *parts,
         F.struct(*parts).alias("own"))
-    summed = _running(terms, F.floor(F.col("depth") / BLOCK), ["depth"], list(parts))
+    summed = _running(materialize(terms, "turn-terms"), F.floor(F.col("depth") / BLOCK), ["depth"], list(parts))
     low_bits = F.lit((1 << 32) - 1)
     joined = lambda a, b: F.shiftleft(a, 32).bitwiseOR(b.bitwiseAND(low_bits))
     now, earlier = [F.col(p) for p in parts], [F.col(p) - F.col(f"own.{p}") for p in parts]

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.vector_search import NEIGHBOURS, parts, ranked, usable
+from quantlake.llm.vector_search import NEIGHBOURS, matrix, search_blocks, usable
 from quantlake.session import materialize
 
 #: Components are scaled by this and rounded down.
@@ -24,35 +24,35 @@ FIRST_DEPTH = 16
 
 
 class SortedLists:
-    """A block of integer vectors with its sorted lists."""
+    """A block of integer vectors with its sorted lists, one row per dimension."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
-        by_id = np.argsort(ids, kind="stable")
-        self.ids, self.rows = ids[by_id], rows[by_id]
-        self.lists = np.argsort(self.rows, axis=0, kind="stable")
+        self.ids, self.rows = ids, rows
+        self.lists = np.argsort(rows.T, axis=1, kind="stable").astype(np.int32)
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors other than the query's own, ties to smaller ids."""
-        used = np.flatnonzero(query)
-        lists = np.where(query[used] > 0, self.lists[::-1, used], self.lists[:, used])
-        seen = self.ids == query_id
-        best, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        used, count = np.flatnonzero(query), len(self.ids)
+        rising = query[used] > 0
+        unseen = self.ids != query_id
+        best, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
         read, depth = 0, FIRST_DEPTH
-        while read < len(self.ids):
-            if len(used):
-                met = np.zeros(len(self.ids), bool)
-                met[lists[read:read + depth]] = True
-                new = np.flatnonzero(met & ~seen)
-            else:
-                new, depth = np.flatnonzero(~seen), len(self.ids)  # all scores are 0
-            seen[new] = True
+        while unseen.any():
+            end = min(count, read + depth)
+            met = np.full(count, not len(used))  # all scores of a zero query are 0
+            met[self.lists[used[rising], count - end:count - read]] = True
+            met[self.lists[used[~rising], read:end]] = True
+            new = np.flatnonzero(met & unseen)
+            unseen[new] = False
             best, scores = np.append(best, new), np.append(scores, self.rows[new] @ query)
-            kept = np.lexsort((best, -scores))[:k]
-            best, scores = best[kept], scores[kept]
-            read, depth = read + depth, depth * 2
-            if read < len(self.ids) and len(best) == k:
-                bound = int((self.rows[lists[read - 1], used] * query[used]).sum())
-                if bound < scores[-1]:
+            if len(best) > k:
+                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                near = near[np.lexsort((self.ids[best[near]], -scores[near]))[:k]]
+                best, scores = best[near], scores[near]
+            read, depth = end, depth * 2
+            if len(best) == k and len(used):
+                edge = np.where(rising, self.lists[used, count - read], self.lists[used, read - 1])
+                if self.rows[edge, used] @ query[used] < scores.min():
                     break
         return self.ids[best], scores
 
@@ -62,29 +62,23 @@ def top_products(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, sca
 
     ``vectors`` has ``vec_id, embedding``; ``is_query`` is a condition on ``vec_id``.
     Components are ``floor(scale * x)``, so scores are exact integers as long as
-    they fit 64 bits. Ties go to the smaller id. Null vectors and ones with null or
-    non-finite components take no part. Every block of queries meets every block
-    of vectors; a task holds one of each, so its size does not grow with the data.
+    they fit 64 bits. Ties go to the smaller id. Vectors of each length are searched among
+    themselves. Null and empty vectors, ones with null or non-finite components and rows
+    without an id take no part; rows with one id count once. An empty table gives an empty result.
     """
     whole = materialize(
         usable(vectors).select("vec_id", F.transform("vector", lambda x: F.floor(x * scale).cast("long")).alias("vector")),
         "integers")
-    asked = whole.where(is_query)
-    blocks, query_blocks = int(parts(whole.count())), int(parts(asked.count()))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    hashed = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    rows = whole.select("vec_id", "vector", hashed(blocks).alias("part"), every(query_blocks).alias("query_part"))
-    queries = asked.select("vec_id", "vector", every(blocks).alias("part"), hashed(query_blocks).alias("query_part"))
 
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(block):
-            lists = SortedLists(block["vec_id"].to_numpy(), np.stack(block["vector"].to_list()))
-            for query_id, query in zip(queries["vec_id"], queries["vector"]):
-                ids, scores = lists.top(query_id, np.asarray(query), neighbours)
-                found += zip([query_id] * len(ids), ids.tolist(), scores.tolist())
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+    def search(queries: pd.DataFrame, block: pd.DataFrame) -> list[tuple]:
+        asked, rows = matrix(queries["vector"]), matrix(block["vector"])
+        # Doubles multiply much faster, and exactly while every sum stays below 2 to the 53rd.
+        largest = float(np.abs(asked).max()) * float(np.abs(rows).max()) * rows.shape[1]
+        number = np.float64 if largest < 2**53 else np.int64
+        lists, found = SortedLists(block["vec_id"].to_numpy(), rows.astype(number)), []
+        for query_id, query in zip(queries["vec_id"], asked.astype(number)):
+            ids, scores = lists.top(query_id, query, neighbours)
+            found += zip([query_id] * len(ids), ids.tolist(), scores.astype(np.int64).tolist())
+        return found
 
-    found = queries.groupBy("part", "query_part").cogroup(rows.groupBy("part", "query_part")).applyInPandas(
-        search, "query_id long, vec_id long, score long")
-    return ranked(found, neighbours, F.col("score").desc())
+    return search_blocks(whole, is_query, search, "long", F.desc, neighbours)

@@ -44,6 +44,17 @@ def test_exact_products(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("search", [nearest_neighbours.nearest_neighbours, threshold_search.top_products])
+def test_vectors_of_every_length_are_searched_among_themselves(spark, search):
+    rows = [(i, [float(i + 1), 1.0 + i * i % 7] + [2.0] * (i % 10 == 0)) for i in range(301)]
+    found = search(vectors(spark, rows), is_query(), 50).collect()
+    length = {i: len(v) for i, v in rows}
+    assert {r["query_id"] for r in found} == set(range(0, 301, 20)) and len(found) == 16 * 30
+    assert all(length[r["query_id"]] == length[r["vec_id"]] == 3 for r in found)
+    found = search(vectors(spark, rows), F.col("vec_id") == 101, 50).collect()
+    assert len(found) == 50 and all(length[r["vec_id"]] == 2 for r in found)
+
+
 def test_nearest_neighbours_recall_ties_and_distances(spark):
     rows = some_vectors(600)
     found = {}
