@@ -16,16 +16,16 @@ be right, so such words count in both readings.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from quantlake.llm.common import Memo, labelled_sample, utf8
+from quantlake.llm.common import Memo, labelled_sample
 from quantlake.llm.linear import Ftrl, sigmoid, train
 
 #: Letters that a character may stand for.
@@ -55,6 +55,11 @@ _APART = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 _CORE = re.compile(r"[\w@$|€£(](?:.*\w)?", re.DOTALL)
 _SIGNS = "".join(c for c in LOOKALIKES if not c.isalnum())
 _SAME_SIGNS = re.compile(rf"([{re.escape(_SIGNS)}])\1*")
+#: Punctuation around a word that no reading takes for a letter.
+_PLAIN = "".join(c for c in string.punctuation if c not in _SIGNS and c != "_")
+
+#: Characters whose symbols are looked up together.
+_COUNTED_TOGETHER = 1 << 20
 
 
 def _symbol(char: str) -> int:
@@ -63,6 +68,22 @@ def _symbol(char: str) -> int:
     return _BORDER if char.isspace() else _OTHER if char.isalpha() else _DIGIT if char.isdigit() else _SIGN
 
 
+def _trigrams(text: str, symbols: np.ndarray) -> np.ndarray:
+    """How often each cell of the model occurs in the words of a text.
+
+    ``symbols`` holds the symbol of every code point seen so far and -1 for the others.
+    """
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    for code in np.unique(codes[symbols[codes] < 0]):
+        symbols[code] = _symbol(chr(code))
+    now = symbols[codes].astype(np.int32)
+    before = np.concatenate(([_BORDER], now[:-1]))
+    # At the start of a word, both symbols before it are borders.
+    earlier = np.where(before == _BORDER, _BORDER, np.concatenate(([_BORDER, _BORDER], now[:-2])))
+    in_word = (now != _BORDER) | (before != _BORDER)
+    return np.bincount(((earlier * SYMBOLS + before) * SYMBOLS + now)[in_word], minlength=SYMBOLS ** 3)
+
+
 def character_model(docs: DataFrame) -> np.ndarray:
     """Cost in nats of each symbol after two others, counted over every word of every text.
 
@@ -70,22 +91,15 @@ def character_model(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbol, cells, words = Memo(_symbol), np.zeros(SYMBOLS ** 3, np.int64), Counter()
-
-        def add() -> None:
-            for word, times in words.items():
-                a = b = _BORDER
-                for c in [*map(symbol.__getitem__, word), _BORDER]:
-                    cells[(a * SYMBOLS + b) * SYMBOLS + c] += times
-                    a, b = b, c
-            words.clear()
-
-        for rows in batches:
-            for text in rows["text"]:
-                words.update((text or "").lower().split())
-            if len(words) > 100_000:
-                add()
-        add()
+        symbols, cells = np.full(0x110000, -1, np.int8), np.zeros(SYMBOLS ** 3, np.int64)
+        held, size = [], 0
+        for text in (text.lower() for rows in batches for text in rows["text"] if text):
+            held.append(text)
+            size += len(text)
+            if size > _COUNTED_TOGETHER:
+                cells += _trigrams(" ".join(held), symbols)
+                held, size = [], 0
+        cells += _trigrams(" ".join(held), symbols)
         used = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": used, "n": cells[used]})
 
@@ -97,20 +111,17 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 class Restorer:
-    """Reads disguised words under a character model."""
+    """Reads disguised words under a character model, and turns the readings into features."""
 
-    def __init__(self, model: np.ndarray):
-        self.cost = model.tolist()
-        self.restored = Memo(self._restore)
+    def __init__(self, model: np.ndarray, features: Callable[[str], Iterable[int]]):
+        self.cost, self.features = model.tolist(), features
+        self.letters = Memo(self._letters)
+        self.of_word = Memo(lambda word: frozenset(slot for text in self.restore(word) for slot in features(text)))
 
-    def _readings(self, text: str, i: int, doubled: bool, signs: bool) -> list[tuple[str, float]]:
-        """What the character at ``i`` may stand for, with costs; an empty text passes over it."""
-        char = text[i]
-        found = [*([(char, 0.0)] if signs or char not in _SIGNS else []), *((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(char, ""))]
-        repeated = i > 0 and text[i - 1] == char and char in (text[i - 2:i - 1], text[i + 1:i + 2])
-        if char in SEPARATORS or repeated or (doubled and i > 0 and text[i - 1] == char and char.isalpha()):
-            found.append(("", SKIP_COST))
-        return found
+    @staticmethod
+    def _letters(char: str) -> tuple[tuple[str, int, float], ...]:
+        """What a character may stand for, itself first, with symbols and costs."""
+        return ((char, _symbol(char), 0.0), *((letter, _symbol(letter), LOOKALIKE_COST) for letter in LOOKALIKES.get(char, "")))
 
     def decode(self, text: str, doubled: bool = False, signs: bool = True) -> str:
         """The most probable reading of a lower-case stretch of text.
@@ -120,17 +131,22 @@ class Restorer:
         """
         # For each pair of last symbols: the cost so far and the reading as a linked list.
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(_BORDER, _BORDER): (0.0, None)}
-        for i in range(len(text)):
+        for i, char in enumerate(text):
+            letters = self.letters[char]
+            if not signs and char in _SIGNS:
+                letters = letters[1:]
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for char, price in self._readings(text, i, doubled, signs):
-                c = _symbol(char) if char else None
+            for letter, c, price in letters:
                 for (a, b), (cost, reading) in paths.items():
-                    if c is None:
-                        state, total, longer = (a, b), cost + price, reading
-                    else:
-                        state, total, longer = (b, c), cost + price + self.cost[a][b][c], (reading, char)
-                    if state not in following or total < following[state][0]:
-                        following[state] = (total, longer)
+                    total = cost + price + self.cost[a][b][c]
+                    if (b, c) not in following or total < following[b, c][0]:
+                        following[b, c] = (total, (reading, letter))
+            again = i > 0 and text[i - 1] == char
+            if char in SEPARATORS or (again and (
+                    char in (text[i - 2:i - 1], text[i + 1:i + 2]) or (doubled and char.isalpha()))):
+                for state, (cost, reading) in paths.items():
+                    if state not in following or cost + SKIP_COST < following[state][0]:
+                        following[state] = (cost + SKIP_COST, reading)
             paths = following
         _, reading = min(((cost + self.cost[a][b][_BORDER], r) for (a, b), (cost, r) in paths.items()), key=lambda p: p[0])
         chars = []
@@ -139,8 +155,10 @@ class Restorer:
             chars.append(char)
         return "".join(reversed(chars))
 
-    def _restore(self, word: str) -> tuple[str, ...]:
+    def restore(self, word: str) -> tuple[str, ...]:
         """The readings of a word, first the one without signs at its end."""
+        if word.isalpha() and not _DOUBLED.search(word):
+            return (word,)
         match = _CORE.search(word)
         core = match[0] if match else ""
         odd = _REPEATED.search(core) or (not core.isalpha() and _LETTER_RUN.search(core))
@@ -160,30 +178,35 @@ class Restorer:
             ends.append(same.end())
         return [word[a:b] for a in starts for b in ends if (a, b) != (start, end)]
 
-    def words(self, text: str) -> set[str]:
-        """The distinct words of a text, restored; letters set apart are also read as one stretch."""
+    def of_text(self, text: str) -> list[int]:
+        """The features of all words of a text; letters set apart are also read as one stretch."""
         text = text.lower()
-        found = set().union(*map(self.restored.__getitem__, set(text.split())))
-        found.update(self.decode(" ".join(m[0].split())) for m in _APART.finditer(text))
-        return found
+        words = {word.strip(_PLAIN) for word in set(text.split())}
+        found = set().union(*filter(None, map(self.of_word.__getitem__, words)))
+        for apart in _APART.finditer(text):
+            found.update(self.features(self.decode(" ".join(apart[0].split()))))
+        return sorted(found)
 
 
 def _beginnings(text: str) -> list[int]:
     """Feature slots, from 1, of the beginnings of all words in a restored text."""
     least, most = BEGINNING
-    slots = (1 << SLOT_BITS) - 1
-    return [1 + xxhash.xxh32_intdigest(utf8(word[:n] if n <= len(word) else word + "$")) % slots
-            for word in _LETTER_RUN.findall(text) for n in range(least, min(most, len(word) + 1) + 1)]
+    found = []
+    for word in (text,) if text.isalpha() else _LETTER_RUN.findall(text):
+        for n in range(least, min(most, len(word) + 1) + 1):
+            beginning = word[:n] if n <= len(word) else word + "$"
+            found.append(1 + xxh32_intdigest(beginning.encode("utf-8", "surrogatepass")) % ((1 << SLOT_BITS) - 1))
+    return found
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: int = TRAINING_ROWS) -> np.ndarray:
     """Weights learned from at most ``rows`` documents labelled 1 (toxic) or 0."""
 
     def features():
-        restorer, slots = Restorer(model), Memo(_beginnings)
+        restorer = Restorer(model, _beginnings)
 
         def of(text: str) -> tuple[np.ndarray, np.ndarray]:
-            ids = sorted(set().union(*map(slots.__getitem__, restorer.words(text))))
+            ids = restorer.of_text(text)
             return np.array([0, *ids]), np.ones(len(ids) + 1)
 
         return of
@@ -199,12 +222,10 @@ def toxicity_score(text, model: np.ndarray, weights: np.ndarray):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restorer = Restorer(model)
-        telling = Memo(lambda word: tuple(i for i in _beginnings(word) if i in weight_of))
+        restorer = Restorer(model, lambda word: [slot for slot in _beginnings(word) if slot in weight_of])
         for texts in batches:
             yield pd.Series([
-                float(sigmoid(weight_of.get(0, 0.0) + sum(map(
-                    weight_of.__getitem__, sorted(set().union(*map(telling.__getitem__, restorer.words(t or ""))))))))
-                for t in texts], dtype=float)
+                float(sigmoid(weight_of.get(0, 0.0) + sum(map(weight_of.__getitem__, restorer.of_text(text or "")))))
+                for text in texts], dtype=float)
 
     return score(text)

@@ -1,5 +1,7 @@
 import hashlib
+import itertools
 import math
+import random
 import re
 import struct
 from collections import Counter
@@ -223,9 +225,43 @@ def test_classifiers_without_rows_or_labels(spark):
     assert np.allclose(model, math.log(toxicity.SYMBOLS))
 
 
+def restored(model, text: str) -> set[str]:
+    """Every reading that the scorer sees."""
+    seen = []
+    toxicity.Restorer(model, lambda reading: seen.append(reading) or ()).of_text(text)
+    return set(seen)
+
+
+@pytest.mark.parametrize("doubled, signs", [(False, True), (True, True), (True, False)])
+def test_decoding_finds_the_cheapest_of_all_readings(doubled, signs):
+    """Against every reading of short made-up words, under a random model."""
+    size, draw = toxicity.SYMBOLS, random.Random(4)
+    model = np.random.default_rng(4).uniform(0.1, 5, (size, size, size))
+
+    def all_readings(text):
+        options = []
+        for i, char in enumerate(text):
+            letters = [(x, toxicity.LOOKALIKE_COST) for x in toxicity.LOOKALIKES.get(char, "")]
+            found = letters if not signs and letters and not char.isalnum() else [(char, 0.0), *letters]
+            again = i > 0 and text[i - 1] == char
+            three = again and (text[i - 2:i - 1] == char or text[i + 1:i + 2] == char)
+            if char in toxicity.SEPARATORS or three or (doubled and again and char.isalpha()):
+                found = [*found, ("", toxicity.SKIP_COST)]
+            options.append(found)
+        for chosen in itertools.product(*options):
+            reading = "".join(char for char, _ in chosen)
+            symbols = [0, 0, *(0 if c == " " else toxicity._symbol(c) for c in reading), 0]
+            yield sum(price for _, price in chosen) + sum(model[x] for x in zip(symbols, symbols[1:], symbols[2:])), reading
+
+    restorer = toxicity.Restorer(model, lambda reading: ())
+    for _ in range(150):
+        text = "".join(draw.choice("aabs51$!-. é") for _ in range(draw.randrange(1, 7)))
+        assert restorer.decode(text, doubled, signs) == min(all_readings(text))[1]
+
+
 def test_restoring_disguised_words(spark):
     docs = documents(spark, ["the idiot and the other idiot are stupid today 2024 b2b"] * 5)
-    words = toxicity.Restorer(toxicity.character_model(docs)).words("1D10T i.d.i.o.t idiooooot 2024 plain")
+    words = restored(toxicity.character_model(docs), "1D10T i.d.i.o.t idiooooot 2024 plain")
     assert {"idiot", "2024", "plain"} == words
 
 
@@ -236,4 +272,4 @@ def test_restoring_disguised_words(spark):
 def test_disguises_at_word_ends_doubled_and_set_apart(spark, disguised, word):
     """The texts are made up for the test."""
     model = toxicity.character_model(documents(spark, ["the idiot and the ass are a shit letter today!"] * 5))
-    assert word in toxicity.Restorer(model).words(disguised)
+    assert word in restored(model, disguised)
