@@ -256,7 +256,11 @@ def test_decoding_finds_the_cheapest_of_all_readings(doubled, signs):
     restorer = toxicity.Restorer(model, lambda reading: ())
     for _ in range(150):
         text = "".join(draw.choice("aabs51$!-. é") for _ in range(draw.randrange(1, 7)))
-        assert restorer.decode(text, doubled, signs) == min(all_readings(text))[1]
+        cost = {}
+        for price, reading in all_readings(text):
+            cost[reading] = min(price, cost.get(reading, price))
+        # Two signs may cost the same.
+        assert cost[restorer.decode(text, doubled, signs)] == pytest.approx(min(cost.values()))
 
 
 def test_restoring_disguised_words(spark):
