@@ -18,6 +18,7 @@ folder inside the session's ``spark.sql.warehouse.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +101,10 @@ def _clock(spark, data_dir, as_of=None, run_time=None):
 def lake_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    name = os.path.basename(data_dir.rstrip("/")) or "data"
-    return f"{output_root(spark)}/quantlake/{name}"
+    folder = data_dir.rstrip("/")
+    # Two input folders can have one last name; the digest keeps their tables apart.
+    digest = hashlib.sha256(folder.encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/quantlake/{os.path.basename(folder) or 'data'}-{digest}"
 
 
 def _per_bar(df: DataFrame, *cols: str) -> DataFrame:
@@ -441,6 +444,32 @@ def quality_report_current(spark, data_dir, as_of=None):
     return quality.quality_findings(current_bars(stored), as_of, "current")
 
 
+# ── return analyses ────────────────────────────────────────────────────────
+
+
+def return_quantiles(spark, data_dir, out_dir=None, run_time=None):
+    """Loss levels of every month, year and the whole history, from monthly summaries stored on the way."""
+    from quantlake.plans.return_levels import loss_levels, monthly_summaries
+
+    root = f"{lake_root(spark, data_dir, out_dir)}/summaries"
+    return loss_levels(spark.read.parquet(wh.replace_table(
+        monthly_summaries(features(spark, data_dir)), root, "monthly_returns")))
+
+
+def regime_changes(spark, data_dir):
+    """Each ticker's stretches of steady volatility."""
+    from quantlake.operators.regimes import volatility_regimes
+
+    return volatility_regimes(features(spark, data_dir))
+
+
+def peer_tickers(spark, data_dir):
+    """The ten tickers whose returns correlate most with each ticker's."""
+    from quantlake.operators.peers import peer_tickers as _peers
+
+    return _peers(features(spark, data_dir))
+
+
 # ── sinks and warehouse ────────────────────────────────────────────────────
 
 
@@ -503,6 +532,18 @@ def warehouse_replace(spark, data_dir, out_dir=None, run_time=None):
     return spark.read.parquet(wh.replace_table(dim, root, "dim_tickers"))
 
 
+def warehouse_schema(spark, data_dir, out_dir=None, run_time=None):
+    """Create the five tables by name, load them, and describe their columns as SQL users see them."""
+    from quantlake.plans import catalog
+
+    _, run_time = _clock(spark, data_dir, run_time=run_time, as_of=run_time)
+    root = RunLayout(lake_root(spark, data_dir, out_dir)).warehouse
+    catalog.create_tables(spark, root)
+    staged = staging_features(spark, data_dir, out_dir, run_time)
+    catalog.load_tables(spark, wh.build_tables(staged, read_meta(spark, data_dir), run_time), root)
+    return catalog.describe_tables(spark)
+
+
 def daily_warehouse_run(spark, data_dir, out_dir=None, as_of=None, run_time=None):
     """The whole daily run; one row per warehouse table.
 

@@ -96,19 +96,6 @@ FACT_COLUMNS = (
     "pipeline_version", "loaded_at",
 )
 
-#: The 30 feature columns of the staging table, in the order they are built.
-FEATURE_COLUMNS = (
-    "daily_return", "log_return", "daily_range", "daily_range_pct",
-    "dollar_volume", "gap_open", "is_up_day",
-    "sma_10", "sma_20", "sma_50", "ema_12", "ema_26", "macd", "vol_20d",
-    "above_sma20", "above_sma50",
-    "rsi_14", "rsi_signal",
-    "typical_price", "vwap_20d", "bb_mid", "bb_upper", "bb_lower", "bb_width",
-    "bb_pct_rank",
-    "return_zscore", "volume_zscore", "is_price_anomaly", "is_volume_anomaly",
-    "is_any_anomaly",
-)
-
 WAREHOUSE_TABLES = (
     "fact_daily_prices", "dim_tickers", "analytics_returns",
     "analytics_sector", "analytics_signals",
