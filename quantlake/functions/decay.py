@@ -25,6 +25,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Column with the block of each row, which ``add_decayed_sums`` leaves behind. Windows ordered by it
+#: and then by the series' order go through the rows in the same order and need no further sort.
+BLOCK = "_decay_block"
+
 _TAIL_EXPONENT = 140.0  # d^B <= e^-140 (about 1e-61)
 _MAX_SCALE_EXPONENT = 600.0  # d^-B <= e^600, far below the double limit e^709
 
@@ -74,7 +78,7 @@ def _shared_blocks(sums: dict[str, tuple]) -> list[dict[str, tuple]]:
 
 def _add_sums(df: DataFrame, sums: dict[str, tuple], series: tuple[str, ...], order: str, row_index: str) -> DataFrame:
     size = block_size(*[d for _, d in sums.values()])
-    blk = "_decay_block"
+    blk = BLOCK
     pos = "_decay_pos"
     df = df.withColumn(blk, F.floor(F.col(row_index) / F.lit(size))).withColumn(
         pos, (F.col(row_index) % F.lit(size)).cast("int")
@@ -116,4 +120,4 @@ def _add_sums(df: DataFrame, sums: dict[str, tuple], series: tuple[str, ...], or
         df = df.withColumns(carried)
     if plain:
         df = df.withColumns(plain)
-    return df.drop(blk, pos, *local_exprs.keys())
+    return df.drop(pos, *local_exprs.keys())

@@ -677,3 +677,15 @@ def stream_compaction(spark, data_dir, out_dir=None, compact_every=10):
     if has_loose_segments(spark, bars):
         compact(spark, bars)
     return yearly_summary(spark, bars)
+
+
+def streaming_indicators(spark, data_dir, out_dir=None):
+    """Stream the feed into each ticker's averages and RSI; return them for all gated bars.
+
+    The stream's progress and state are kept beside the table, so running this again resumes.
+    """
+    from quantlake.streaming.indicators import read_indicators, start_indicators
+
+    root = f"{lake_root(spark, data_dir, out_dir)}/indicators"
+    start_indicators(spark, feed_files(data_dir), f"{root}/table", f"{root}/progress").awaitTermination()
+    return read_indicators(spark, f"{root}/table")

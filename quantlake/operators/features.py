@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake import PIPELINE_VERSION
@@ -30,6 +30,7 @@ from quantlake.functions import (
     running,
     safe_div,
 )
+from quantlake.functions.decay import BLOCK
 
 SQRT_252 = math.sqrt(252.0)
 
@@ -200,7 +201,8 @@ def add_features(
     # An unchanged close decays gains and losses alike and leaves their ratio, so
     # the RSI of the last bar that moved stays, however long the pause.
     moved = (F.col("_gain") > 0) | (F.col("_loss") > 0)
-    df = df.withColumn("_rsi", F.last(F.when(moved, moved_rsi), ignorenulls=True).over(running(w)))
+    in_blocks = running(Window.partitionBy(*per, "ticker").orderBy(BLOCK, "date"))
+    df = df.withColumn("_rsi", F.last(F.when(moved, moved_rsi), ignorenulls=True).over(in_blocks))
     rsi_raw = F.when(F.col(ROW_INDEX) >= rsi_period, F.coalesce("_rsi", no_loss))
     df = df.withColumns({"macd": ema_fast - ema_slow, "rsi_14": round_to(rsi_raw, 2)})
     sd = F.col("_close_sd20")
@@ -225,7 +227,7 @@ def add_features(
         }
     )
     drop = ["_prev_close", "_ema_fast_in", "_ema_slow_in", "_gain", "_loss",
-            "_avg_gain", "_avg_loss", "_close_sd20", "_had_loss", "_rsi"]
+            "_avg_gain", "_avg_loss", "_close_sd20", "_had_loss", "_rsi", BLOCK]
     if not keep_row_index:
         drop.append(ROW_INDEX)
     return df.drop(*drop)

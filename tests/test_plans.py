@@ -15,6 +15,7 @@ def test_feature_plan_shuffles_twice_and_stays_in_the_jvm(spark, sf0001):
     path = os.path.join(sf0001, "bar_feed.parquet")
     plan = _plan(add_features(gated_bars(load_current_bars(spark, path))))
     assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 4
     assert "hashpartitioning(ticker" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
