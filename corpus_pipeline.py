@@ -23,11 +23,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.select(*COLUMNS).where(score >= quality_classifier.KEEP_FROM)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of the documents with a number ``row`` of their own: ids can be missing or repeated."""
+    return materialize(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    groups = simhash_dedup.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    """Of each group of near duplicates keep the document with the smallest id.
+
+    Rows that repeat an id are documents of their own: of equal ones, one stays. A document without
+    an id stays only if its group has none with one.
+    """
+    rows = numbered(docs)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    named = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = named.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +50,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where(F.col("copies") > 0).select("doc_id", "copies")
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Every row is a document of its own, also where ids are missing or repeated.
+    """
+    rows = numbered(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "text", "source"))
+    copies = mixed.where(F.col("copies") > 0).select(F.col("doc_id").alias("row"), "copies")
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.select(*COLUMNS).join(copies, "doc_id").withColumn("copy", repeats).select(*COLUMNS)
+    return rows.join(copies, "row").withColumn("copy", repeats).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
