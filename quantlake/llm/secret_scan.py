@@ -31,12 +31,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGNED_CHARS = 8
 
 #: Runs that the token test looks at: key characters with a digit or a change of case inside.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
-#: Digests (MD5, SHA-1, SHA-224 to SHA-512) and identifiers that are no secrets.
+#: Digests (MD5, SHA-1, SHA-224 to SHA-512), identifiers, numbers and times that are no secrets.
 KNOWN = re.compile(
     r"(?ai)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_-]+)"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_-]+|[0-9-]+T[0-9-]+Z?)"
 )
 #: Random base-64 text has about 1.5 characters a token, identifiers made of words over 2.5.
 CHARS_PER_TOKEN = 2.0

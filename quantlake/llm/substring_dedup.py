@@ -16,14 +16,14 @@ need no more than a bounded stretch of text around each candidate:
 4. The reports go back to all documents with that segment, as word intervals.
 
 A hash inside a widespread line can gather more text than one index holds. Its
-windows are told apart by the hash of all their words instead, which deals them
-out evenly: equal windows still meet, wherever they stand.
+segments are then divided into single windows, dealt out by the hash of all their
+words, and go through steps 2 to 4 again: equal windows still meet, wherever they stand.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,9 +38,14 @@ from quantlake.session import materialize
 WINDOW = 50
 #: Words in the runs whose least hash a window is assigned to; a power of two.
 RUN = 8
-#: Words that one index holds. The windows of a hash with more text than that are compared one by one.
+#: Words that one index holds. Segments of a hash with more text than that are divided.
 INDEXED_WORDS = 1_000_000
 
+#: What tells documents apart, what a segment consists of, and on what equal segments agree.
+DOCUMENT = ("doc_id", "text_key")
+SEGMENT = (*DOCUMENT, "start", "windows", "key", "content")
+SAME = ("key", "content", "windows")
+
 _NO_OWNER = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -66,11 +71,15 @@ class _Powers:
         return self.up[:count], self.down[:count]
 
 
-def _segments(words: np.ndarray, window: int, powers: _Powers, single: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, assigned hash and content hash of each segment of one document.
+def _contents(words: np.ndarray, starts: np.ndarray, lengths, powers: _Powers) -> np.ndarray:
+    """Hashes of the stretches of ``lengths`` words from ``starts`` on."""
+    up, down = powers.of(len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
+    return ((sums[starts + lengths] - sums[starts]) * down[starts]).view(np.int64)
 
-    With ``single``, only windows assigned to these hashes count, each as a segment of its own.
-    """
+
+def _segments(words: np.ndarray, window: int, powers: _Powers) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, assigned hash and content hash of each segment of one document."""
     runs, size = words, 1
     while size < RUN:
         runs = runs[:-size] * _MIX + runs[size:]
@@ -81,39 +90,44 @@ def _segments(words: np.ndarray, window: int, powers: _Powers, single: np.ndarra
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     if need > width:
         least = np.minimum(least[:width - need], least[need - width:])
-    if single is None:
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        windows = np.diff(np.append(starts, len(least)))
-    else:
-        starts = np.flatnonzero(np.isin(least.view(np.int64), single))
-        windows = np.ones(len(starts), np.int64)
-    up, down = powers.of(len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
-    content = (sums[starts + windows + window - 1] - sums[starts]) * down[starts]
-    return starts, windows, least[starts].view(np.int64), content.view(np.int64)
-
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    windows = np.diff(np.append(starts, len(least)))
+    return starts, windows, least[starts].view(np.int64), _contents(words, starts, windows + window - 1, powers)
 
-def document_segments(docs: DataFrame, window: int = WINDOW, single: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, start, windows, key, content``: the segments of every document.
 
-    With ``single``, an array of keys, the single windows that have one of these.
-    """
+def _map_words(docs: DataFrame, find: Callable[[np.ndarray, dict, _Powers], tuple[np.ndarray, ...]]) -> DataFrame:
+    """The segments that ``find`` returns for the hashed words of each document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, powers = Memo(xxhash.xxh64_intdigest), _Powers()
         for rows in batches:
-            ids, parts = [], []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                words = utf8(text).split()
-                if len(words) >= window:
-                    found = _segments(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), window, powers, single)
-                    ids.append(np.full(len(found[0]), doc_id, np.int64))
-                    parts.append(found)
-            if parts:
-                columns = [np.concatenate(c) for c in zip(*parts)]
-                yield pd.DataFrame(dict(zip(("doc_id", "start", "windows", "key", "content"), [np.concatenate(ids), *columns])))
+            parts = []
+            for row in rows.to_dict("records"):
+                words = utf8(row["text"]).split()
+                found = find(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), row, powers)
+                parts.append([np.full(len(found[0]), row[c], np.int64) for c in DOCUMENT] + list(found))
+            yield pd.DataFrame(dict(zip(SEGMENT, [np.concatenate(c) for c in zip(*parts)])) if parts else {c: [] for c in SEGMENT})
+
+    return docs.mapInPandas(run, "doc_id long, text_key long, start int, windows int, key long, content long")
+
+
+def document_segments(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The segments of every document; ``docs`` has ``doc_id, text_key, text``."""
+    none = (np.empty(0, np.int64),) * 4
+    return _map_words(docs.select(*DOCUMENT, "text"), lambda words, row, powers: (
+        _segments(words, window, powers) if len(words) >= window else none))
+
+
+def _single_windows(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame:
+    """Every window of these segments as a segment of its own, assigned to the hash of all its words."""
+    wanted = segments.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "windows")).alias("wanted"))
+
+    def find(words: np.ndarray, row: dict, powers: _Powers) -> tuple[np.ndarray, ...]:
+        starts = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in row["wanted"]])
+        content = _contents(words, starts, window, powers)
+        return starts, np.ones(len(starts), np.int64), content, content
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, start int, windows int, key long, content long")
+    return _map_words(docs.join(wanted, list(DOCUMENT)), find)
 
 
 def _index_and_search(texts: list[bytes], owners: np.ndarray, window: int) -> np.ndarray:
@@ -172,31 +186,18 @@ def _search_shard(window: int):
     return run
 
 
-def _repeated_windows(docs: DataFrame, window: int, keys: np.ndarray) -> DataFrame:
-    """``doc_id, first, last`` of each window assigned to one of ``keys`` that a smaller id has too."""
-    windows = materialize(document_segments(docs, window, keys).select("doc_id", "start", "key", "content"), "windows")
-    owners = materialize(
-        windows.groupBy("key", "content").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_doc"))
-        .where(F.col("owner") < F.col("last_doc")).drop("last_doc"), "owners")
-    return windows.join(owners, ["key", "content"]).where(F.col("owner") < F.col("doc_id")).select(
-        "doc_id", F.col("start").alias("first"), (F.col("start") + window - 1).alias("last"))
+def _shared(segments: DataFrame) -> DataFrame:
+    """The distinct segments whose key occurs in several documents, with the first place and the largest id of each."""
+    distinct = segments.groupBy(*SAME).agg(
+        F.min(F.struct(*DOCUMENT, "start")).alias("at"), F.max("doc_id").alias("last_doc"))
+    keys = segments.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+    return distinct.join(keys.where(F.col("lo") < F.col("hi")).select("key"), "key")
 
 
-def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, first, last``: word intervals covered by windows that a smaller id has too."""
-    segments = materialize(document_segments(docs, window), "segments")
-    same = ["key", "content", "windows"]
-    distinct = segments.groupBy(*same).agg(
-        F.min(F.struct("doc_id", "start")).alias("at"), F.max("doc_id").alias("last_doc"))
-    keys = segments.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-    shared = materialize(distinct.join(keys.where(F.col("lo") < F.col("hi")).select("key"), "key"), "shared")
-    large = materialize(
-        shared.groupBy("key").agg(F.sum(F.col("windows") + window).alias("words"))
-        .where(F.col("words") > INDEXED_WORDS).select("key"), "large-keys")
-    # Each has more than INDEXED_WORDS words of distinct text, so they are few.
-    large_keys = np.array([r["key"] for r in large.collect()], np.int64)
-    wanted = shared.join(large, "key", "left_anti").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(*same, "last_doc", F.col("at.start").alias("start"))).alias("wanted"))
+def _search(docs: DataFrame, segments: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """Word intervals of ``segments`` that a smaller id has too, found by indexing the ``shared`` ones."""
+    wanted = shared.groupBy(*[F.col(f"at.{c}").alias(c) for c in DOCUMENT]).agg(
+        F.collect_set(F.struct(*SAME, "last_doc", F.col("at.start").alias("start"))).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -207,15 +208,33 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                            b" ".join(words[s["start"]:s["start"] + s["windows"] + window - 1])) for s in wanted]
             yield pd.DataFrame(found, columns=["key", "content", "windows", "first_doc", "last_doc", "words"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(
+    texts = docs.join(wanted, list(DOCUMENT)).select("doc_id", "text", "wanted").mapInPandas(
         cut, "key long, content long, windows int, first_doc long, last_doc long, words binary")
     shards = texts.repartition("key").sortWithinPartitions("key")
     reports = materialize(shards.mapInPandas(
         _search_shard(window), "key long, content long, windows int, from_window int, run int, owner long"), "reports")
     first = F.col("start") + F.col("from_window")
-    found = segments.join(reports, same).where(F.col("owner") < F.col("doc_id")).select(
-        "doc_id", first.alias("first"), (first + F.col("run") + window - 2).alias("last"))
-    return found.unionByName(_repeated_windows(docs, window, large_keys)) if len(large_keys) else found
+    return segments.join(reports, list(SAME)).where(F.col("owner") < F.col("doc_id")).select(
+        *DOCUMENT, first.alias("first"), (first + F.col("run") + window - 2).alias("last"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+
+
+def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``doc_id, text_key, first, last``: word intervals covered by windows that a smaller id has too."""
+    docs = _keyed(docs).where(F.col("doc_id").isNotNull())
+    segments = materialize(document_segments(docs, window), "segments")
+    shared = materialize(_shared(segments), "shared")
+    large = materialize(
+        shared.groupBy("key").agg(F.sum(F.col("windows") + window).alias("words"))
+        .where(F.col("words") > INDEXED_WORDS).select("key"), "large-keys")
+    found = _search(docs, segments, shared.join(large, "key", "left_anti"), window)
+    if large.isEmpty():
+        return found
+    single = materialize(_single_windows(docs, segments.join(large, "key", "left_semi"), window), "single-windows")
+    return found.unionByName(_search(docs, single, _shared(single), window))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
@@ -224,10 +243,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True
     Words are the stretches between ASCII white space; ``text`` joins the kept ones
     by single spaces (absent with ``keep_text=False``) and ``kept_sha256`` is its
     digest. Repeats are judged on the documents as they are, not on what is left
-    of them. A null text has no words. Document ids must be distinct.
+    of them. A null text has no words. Rows with one id count as parts of one document
+    and take nothing from each other. Documents without an id have no place in the
+    order: they keep all their words and take none from others.
     """
-    intervals = repeated_intervals(docs, window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("repeats"))
+    intervals = repeated_intervals(docs, window).groupBy(*DOCUMENT).agg(
+        F.collect_set(F.struct("first", "last")).alias("repeats"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -244,9 +265,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True
                 found.append((line.decode("utf-8", "surrogatepass") if keep_text else "", len(words),
                               len(words) - len(kept), hashlib.sha256(line).hexdigest()))
             out = pd.DataFrame(found, columns=["text", "n_words", "n_removed", "kept_sha256"])
-            out.insert(0, "doc_id", rows["doc_id"].to_numpy())
+            out.insert(0, "doc_id", rows["doc_id"].astype("Int64"))
             yield out
 
-    cleaned = docs.select("doc_id", "text").join(intervals, "doc_id", "left").mapInPandas(
+    cleaned = _keyed(docs).join(intervals, list(DOCUMENT), "left").select("doc_id", "text", "repeats").mapInPandas(
         run, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
     return cleaned if keep_text else cleaned.drop("text")

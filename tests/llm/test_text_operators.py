@@ -188,6 +188,16 @@ def test_text_around_a_widespread_line_is_dealt_out(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"], r["text"]) for r in rows} == plain_removal(texts, 50)
 
 
+@pytest.mark.parametrize("indexed_words", [300, 1_000_000])
+def test_missing_and_repeated_ids_have_their_own_rules(spark, monkeypatch, indexed_words):
+    monkeypatch.setattr(substring_dedup, "INDEXED_WORDS", indexed_words)
+    passage, other = prose(1, 80), prose(2, 70)
+    rows = [(None, passage), (3, passage), (3, f"new {passage}"), (3, passage), (7, f"{other} {passage}"), (None, other)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == sorted(
+        [(0, passage), (0, other), (3, passage), (3, passage), (3, f"new {passage}"), (7, other)])
+
+
 def test_no_documents_no_repeats(spark):
     assert substring_dedup.remove_repeats(documents(spark, ["a"]).limit(0)).collect() == []
 
