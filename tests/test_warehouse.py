@@ -11,7 +11,7 @@ from quantlake import jobs, schemas
 from quantlake.operators.quality import QualityGateError
 from quantlake.plans import warehouse as wh
 from quantlake.plans.daily_run import RunLayout, run_daily_warehouse
-from quantlake.plans.incremental import build_lake, read_lake_table, refresh_lake, stored_table
+from quantlake.plans.incremental import build_lake, published_layout, read_lake_table, refresh_lake, stored_table
 
 
 def _clean_feed(spark, data_dir):
@@ -137,18 +137,24 @@ def test_refresh_empties_a_bucket_whose_ticker_loses_every_bar(spark, scratch_di
              for t in ("AAA1X", "BBB2Y") for i, d in enumerate(days)]
     voided = [("AAA1X", d.isoformat(), 10.0, 11.0, 9.0, float("nan"), 100, "S", "correction", t1, 2)
               for d in days]
-    meta = spark.createDataFrame([], "ticker string, company_name string, sector string, exchange string")
+    meta = spark.createDataFrame([("BBB2Y", "B", "S", "X")], "ticker string, company_name string, sector string, exchange string")
     run_time = dt.datetime(2021, 3, 10)
     inc, full = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "full")
     build_lake(spark, feed_rows(spark, first), meta, inc, run_time, buckets=8)
+    before = read_lake_table(spark, inc, "fact_daily_prices")
+    # A refresh that fails midway changes nothing; a reader that began before one keeps its rows.
+    broken = feed_rows(spark, voided)
+    with pytest.raises(Exception, match="stop"):
+        refresh_lake(spark, broken, meta.withColumn("sector", F.raise_error(F.lit("stop")).cast("string")), inc, run_time)
+    assert read_lake_table(spark, inc, "fact_daily_prices").count() == 60
     refresh_lake(spark, feed_rows(spark, voided), meta, inc, run_time).collect()
     build_lake(spark, feed_rows(spark, first + voided), meta, full, run_time, buckets=8)
     fact = read_lake_table(spark, inc, "fact_daily_prices")
-    stored = stored_table(spark, inc, "fact_daily_prices")
+    stored = stored_table(spark, published_layout(spark, inc), "fact_daily_prices")
     # with 8 buckets the two tickers land in different buckets (4 and 1)
     assert stored.select("ticker_bucket").distinct().count() == 1
     assert fact.where("ticker = 'AAA1X'").count() == 0
-    assert fact.count() == 30
+    assert fact.count() == 30 and before.count() == 60
     for name in schemas.WAREHOUSE_TABLES + ("current_bars",):
         a = sorted(map(tuple, read_lake_table(spark, inc, name).collect()), key=str)
         b = sorted(map(tuple, read_lake_table(spark, full, name).collect()), key=str)
