@@ -32,7 +32,7 @@ from quantlake.operators.gate import gated_bars as _gated_bars
 from quantlake.operators.returns import add_growth, return_summary, top_by_sharpe
 from quantlake.operators.sector import dim_tickers as _dim_tickers
 from quantlake.operators.sector import sector_lookup as _sector_lookup
-from quantlake.operators.sector import sector_summary
+from quantlake.operators.sector import sector_periods, sector_summary
 from quantlake.operators.signals import latest_snapshot as _latest_snapshot
 from quantlake.operators.signals import signal_board as _signal_board
 from quantlake.operators.signals import signal_table
@@ -444,6 +444,11 @@ def quality_report_current(spark, data_dir, as_of=None):
     return quality.quality_findings(current_bars(stored), as_of, "current")
 
 
+def sector_history(spark, data_dir):
+    """Each ticker's sectors as delivered, with their dates of validity."""
+    return sector_periods(current(spark, data_dir))
+
+
 # ── return analyses ────────────────────────────────────────────────────────
 
 

@@ -378,6 +378,21 @@ SELECT ticker, min(date) AS from_date, max(date) AS to_date,
        count(*) FILTER (WHERE NOT bad) AS missing_days, count(*) FILTER (WHERE bad) AS bad_days
 FROM runs GROUP BY ticker, run""")
 
+SECTOR_HISTORY_SQL = _with(GATED_BARS_CTE, """,
+labelled AS (
+  SELECT ticker, date, translate(trim(sector, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS sector
+  FROM current_bars WHERE trim(sector, ' ') <> ''),
+begins AS (
+  SELECT * FROM labelled
+  QUALIFY sector IS DISTINCT FROM lag(sector) OVER (PARTITION BY ticker ORDER BY date)),
+periods AS (
+  SELECT ticker, sector, date AS valid_from,
+         CAST(lead(date) OVER (PARTITION BY ticker ORDER BY date) - INTERVAL 1 DAY AS DATE) AS valid_to
+  FROM begins)
+SELECT p.*, (SELECT count(*) FROM gated_bars g WHERE g.ticker = p.ticker AND g.date >= p.valid_from
+             AND g.date <= coalesce(p.valid_to, DATE '9999-12-31')) AS bars
+FROM periods p""")
+
 #: Each year's table is merged anew from the deliveries up to the year's end.
 STREAM_COMPACTION_SQL = """
 WITH years AS (

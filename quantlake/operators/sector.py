@@ -7,10 +7,13 @@ exchange 'Unknown', company name the ticker itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantlake.functions import round_to, safe_div
+from quantlake.functions import by_ticker, round_to, running, safe_div
+from quantlake.operators.gate import rejection_reason
 
 UNKNOWN = "Unknown"
 
@@ -70,3 +73,24 @@ def sector_summary(features: DataFrame, meta: DataFrame, per: tuple[str, ...] =
         round_to(safe_div(F.col("_sum_v"), F.col("_n_v")) * F.lit(100.0), 4).alias("avg_volatility"),
         round_to(F.col("_sum_dv"), 0).alias("total_dollar_volume"),
     )
+
+
+def sector_periods(current: DataFrame) -> DataFrame:
+    """``ticker, sector, valid_from, valid_to, bars``: when each ticker was delivered with which sector.
+
+    A period begins with the first bar that carries another sector than the labelled bar
+    before it, and ends the day before the next one; the last has no end. Case and outer
+    spaces don't matter. ``bars`` counts the gated bars of the period. Every bar finds its
+    period by looking back in date order, so no join of dates and periods is needed.
+    """
+    plain = F.translate(F.trim("sector"), string.ascii_uppercase, string.ascii_lowercase)
+    label = F.col("label")
+    before = by_ticker().rowsBetween(Window.unboundedPreceding, -1)
+    bars = current.select("ticker", "date", F.when(plain != "", plain).alias("label"), rejection_reason().isNull().alias("gated"))
+    begins = label.isNotNull() & ~label.eqNullSafe(F.last("label", ignorenulls=True).over(before))
+    dated = bars.withColumn("begins", begins).withColumn(
+        "valid_from", F.max(F.when(F.col("begins"), F.col("date"))).over(running(by_ticker())))
+    periods = dated.where(F.col("valid_from").isNotNull()).groupBy("ticker", "valid_from").agg(
+        F.max(F.when(F.col("begins"), label)).alias("sector"), F.count_if("gated").alias("bars"))
+    following = F.lead("valid_from").over(Window.partitionBy("ticker").orderBy("valid_from"))
+    return periods.select("ticker", "sector", "valid_from", F.date_sub(following, 1).alias("valid_to"), "bars")
