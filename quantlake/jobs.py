@@ -468,6 +468,20 @@ def regime_changes(spark, data_dir):
     return volatility_regimes(features(spark, data_dir))
 
 
+def bar_patterns(spark, data_dir):
+    """Breakouts after falls and recoveries from oversold."""
+    from quantlake.operators.patterns import bar_patterns as _patterns
+
+    return _patterns(features(spark, data_dir))
+
+
+def sharpe_portfolio(spark, data_dir):
+    """Growth of a portfolio that holds the best Sharpe ratios, chosen anew each month."""
+    from quantlake.operators.portfolio import sharpe_portfolio as _portfolio
+
+    return _portfolio(features(spark, data_dir))
+
+
 def peer_tickers(spark, data_dir):
     """The ten tickers whose returns correlate most with each ticker's."""
     from quantlake.operators.peers import peer_tickers as _peers
@@ -549,6 +563,23 @@ def warehouse_schema(spark, data_dir, out_dir=None, run_time=None):
     return catalog.describe_tables(spark)
 
 
+def warehouse_changes(spark, data_dir, out_dir=None, days: int = 365):
+    """Publish the warehouse as it stood ``days`` before the newest delivery and as it is now; return what differs."""
+    from quantlake.plans.changes import warehouse_changes as _changes
+
+    now = feed_clock(spark, data_dir)
+    root = f"{lake_root(spark, data_dir, out_dir)}/history/{wh.new_version()}"
+    feed, meta = raw_bars(spark, data_dir), read_meta(spark, data_dir)
+
+    def published(delivered, name):
+        bars = _gated_bars(current_bars(delivered, PRICE_VALUE_COLUMNS))
+        staged = read_staging(spark, write_staging(add_features(bars), f"{root}/staging/{name}"))
+        return wh.load_warehouse(spark, staged, meta, f"{root}/warehouse", now)
+
+    earlier = feed.where(F.col("ingested_at") < F.lit(now - _dt.timedelta(days=days)))
+    return _changes(spark, published(earlier, "earlier"), published(feed, "now"))
+
+
 def daily_warehouse_run(spark, data_dir, out_dir=None, as_of=None, run_time=None):
     """The whole daily run; one row per warehouse table.
 
@@ -618,6 +649,14 @@ def read_universes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.UNIVERSES).parquet(table(data_dir, "universes"))
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.RUN_REQUESTS).parquet(table(data_dir, "run_requests"))
+
+
+def read_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.VENDOR_BARS).parquet(table(data_dir, "vendor_bars"))
+
+
 def trading_calendar(spark, data_dir):
     """Each universe's lookback window of weekdays before its as_of date."""
     from quantlake.sources.universes import trading_calendar as _calendar
@@ -646,10 +685,26 @@ def universe_warehouse_run(spark, data_dir, out_dir=None):
     """The whole daily job for every requested run; one row per run with its outcome."""
     from quantlake.plans.universe_runs import run_universes
 
-    requests = spark.read.schema(schemas.RUN_REQUESTS).parquet(table(data_dir, "run_requests"))
-    offered = spark.read.schema(schemas.VENDOR_BARS).parquet(table(data_dir, "vendor_bars"))
     root = f"{lake_root(spark, data_dir, out_dir)}/universe_runs"
-    return run_universes(spark, requests, offered, read_meta(spark, data_dir), root)
+    return run_universes(spark, read_requests(spark, data_dir), read_vendor_bars(spark, data_dir),
+                         read_meta(spark, data_dir), root)
+
+
+def vendor_switch_report(spark, data_dir):
+    """The vendor's bars against the feed's: coverage, price gaps and the signal of each."""
+    from quantlake.operators.vendors import vendor_switch_report as _report
+
+    return _report(current(spark, data_dir), _cast_types(read_vendor_bars(spark, data_dir)))
+
+
+def ticker_aliases(spark, data_dir):
+    """The listed ticker that was probably meant by each delivered or requested one without metadata."""
+    from quantlake.operators.aliases import listed_tickers
+    from quantlake.operators.aliases import ticker_aliases as _aliases
+
+    used = listed_tickers([read_feed(spark, data_dir), read_vendor_bars(spark, data_dir)],
+                          [read_universes(spark, data_dir), read_requests(spark, data_dir)])
+    return _aliases(used, read_meta(spark, data_dir))
 
 
 # ── streaming ──────────────────────────────────────────────────────────────

@@ -393,6 +393,83 @@ SELECT p.*, (SELECT count(*) FROM gated_bars g WHERE g.ticker = p.ticker AND g.d
              AND g.date <= coalesce(p.valid_to, DATE '9999-12-31')) AS bars
 FROM periods p""")
 
+BAR_PATTERNS_SQL = _with(FEATURES_CTE, """,
+falls AS (
+  SELECT ticker, date, k, k - row_number() OVER (PARTITION BY ticker ORDER BY date) AS run
+  FROM features WHERE daily_return < 0),
+runs AS (SELECT ticker, min(date) AS from_date, max(k) AS last_k, count(*) AS n FROM falls GROUP BY ticker, run),
+turns AS (
+  SELECT ticker, date, k, rsi_signal, lead(rsi_signal) OVER w AS next_signal, lead(date) OVER w AS next_date,
+         lead(k) OVER w AS next_k
+  FROM features WHERE coalesce(rsi_signal, '') NOT IN ('weak', 'neutral')
+  WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT 'breakout' AS pattern, r.ticker, r.from_date, f.date AS to_date, n + 1 AS bars
+FROM runs r JOIN features f ON f.ticker = r.ticker AND f.k = last_k + 1 WHERE n >= 3 AND close > bb_upper
+UNION ALL
+SELECT 'recovery', ticker, date, next_date, next_k - k + 1 FROM turns
+WHERE rsi_signal = 'oversold' AND next_signal IN ('strong', 'overbought')""")
+
+#: Each month's ranking is computed anew from all bars up to its end.
+SHARPE_PORTFOLIO_SQL = _with(GATED_BARS_CTE, """,
+bars AS (
+  SELECT ticker, date, close, date_trunc('month', date)::DATE AS month,
+         close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r
+  FROM gated_bars),
+months AS (SELECT month, lead(month) OVER (ORDER BY month) AS held_in FROM (SELECT DISTINCT month FROM bars)),
+ranked AS (
+  SELECT held_in, ticker, arg_max(close, date) AS last_close,
+         CASE WHEN stddev_samp(r) > 0 THEN round(avg(r) / stddev_samp(r) * sqrt(252), 4) ELSE 0 END AS sharpe_ratio
+  FROM months m JOIN bars b ON b.month <= m.month
+  GROUP BY m.month, held_in, ticker HAVING count(*) >= 20 AND max(b.month) = m.month),
+chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY held_in ORDER BY sharpe_ratio DESC, ticker) AS place
+  FROM ranked QUALIFY place <= 5),
+held AS (
+  SELECT held_in, place, ticker, coalesce((SELECT arg_max(close, date) FROM bars b
+    WHERE b.ticker = c.ticker AND b.month = c.held_in) / last_close - 1, 0) AS gain
+  FROM chosen c),
+portfolio AS (
+  SELECT m.held_in AS month, coalesce(list(ticker ORDER BY place) FILTER (WHERE ticker IS NOT NULL), []) AS tickers,
+         coalesce(avg(gain), 0) AS portfolio_return
+  FROM months m LEFT JOIN held h ON h.held_in = m.held_in WHERE m.held_in IS NOT NULL GROUP BY m.held_in)
+SELECT *, product(1 + portfolio_return) OVER (ORDER BY month) AS growth FROM portfolio""")
+
+#: Both sides go through the feature tables as tickers of their own, the side in front.
+VENDOR_SWITCH_REPORT_SQL = _with("""
+period AS (SELECT min(CAST(date AS DATE)) AS lo, max(CAST(date AS DATE)) AS hi FROM vendor_bars),
+vendor AS (
+  SELECT DISTINCT ticker, CAST(date AS DATE) AS date, open, high, low, close, volume FROM vendor_bars
+  WHERE NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close) AND volume > 0
+    AND high >= low AND open BETWEEN low AND high AND close BETWEEN low AND high AND close > 0),
+feed AS (WITH """ + GATED_BARS_CTE + """
+  SELECT ticker, date, open, high, low, close, volume FROM gated_bars, period WHERE date BETWEEN lo AND hi),
+gated_bars AS (
+  SELECT * REPLACE ('f' || ticker AS ticker) FROM feed UNION ALL SELECT * REPLACE ('v' || ticker AS ticker) FROM vendor)
+""" + FEATURES_CTE.removeprefix(GATED_BARS_CTE), """,
+days AS (
+  SELECT ticker, count(*) FILTER (WHERE f.close IS NOT NULL AND v.close IS NOT NULL) AS common_days,
+         count(*) FILTER (WHERE v.close IS NULL) AS feed_only_days, count(*) FILTER (WHERE f.close IS NULL) AS vendor_only_days,
+         avg(abs(v.close / f.close - 1) * 100) AS mean_gap_pct
+  FROM feed f FULL JOIN vendor v USING (ticker, date) GROUP BY ticker)
+SELECT d.*, f.overall_signal AS feed_signal, v.overall_signal AS vendor_signal
+FROM days d LEFT JOIN signals f ON f.ticker = 'f' || d.ticker LEFT JOIN signals v ON v.ticker = 'v' || d.ticker""")
+
+#: Compares every text with every listed ticker.
+TICKER_ALIASES_SQL = """
+WITH used AS (
+  SELECT ticker FROM bar_feed UNION SELECT ticker FROM vendor_bars
+  UNION SELECT unnest(tickers) FROM universes UNION SELECT unnest(tickers) FROM run_requests),
+unknown AS (SELECT ticker FROM used WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM ticker_meta)),
+pairs AS (
+  SELECT u.ticker, m.ticker AS listed, damerau_levenshtein(
+    translate(trim(u.ticker, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+    translate(trim(m.ticker, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS distance
+  FROM unknown u, ticker_meta m),
+nearest AS (SELECT * FROM pairs WHERE distance <= 1 QUALIFY distance = min(distance) OVER (PARTITION BY ticker))
+SELECT u.ticker, count(listed) AS candidates, CAST(min(distance) AS INTEGER) AS distance,
+       CASE WHEN count(listed) = 1 THEN min(listed) END AS meta_ticker
+FROM unknown u LEFT JOIN nearest n ON n.ticker = u.ticker GROUP BY u.ticker"""
+
 #: Each year's table is merged anew from the deliveries up to the year's end.
 STREAM_COMPACTION_SQL = """
 WITH years AS (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.functions import by_ticker, round_to, running, safe_div
@@ -25,6 +25,11 @@ RETURN_SUMMARY_COLUMNS = (
 )
 
 
+def sharpe(mean: Column, std: Column) -> Column:
+    """Annualised Sharpe ratio without a risk-free rate; 0 where the returns don't vary."""
+    return F.when(std > 0, round_to(mean / std * F.lit(SQRT_252), 4)).otherwise(F.lit(0.0))
+
+
 def add_growth(features: DataFrame, textbook: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
     """Add ``growth`` and ``drawdown``; both NULL on a ticker's first bar.
 
@@ -68,9 +73,7 @@ def return_summary(features: DataFrame, textbook: bool = False, per: tuple[str,
         "ticker",
         round_to(F.col("_mean"), 6).alias("avg_daily_return"),
         round_to(std, 6).alias("return_std"),
-        F.when(std > 0, round_to(F.col("_mean") / std * F.lit(SQRT_252), 4))
-        .otherwise(F.lit(0.0))
-        .alias("sharpe_ratio"),
+        sharpe(F.col("_mean"), std).alias("sharpe_ratio"),
         round_to((F.col("_growth_last") - F.lit(1.0)) * F.lit(100.0), 4).alias("total_return_pct"),
         round_to(F.col("_dd_min") * F.lit(100.0), 4).alias("max_drawdown_pct"),
         round_to(std * F.lit(SQRT_252) * F.lit(100.0), 4).alias("annualized_vol"),

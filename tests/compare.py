@@ -18,7 +18,7 @@ ROUNDED = {
     "latest_rsi": 2, "latest_macd": 4, "bb_pct_rank": 4, "rsi_14": 2, "vwap_20d": 4,
     "return_zscore": 3, "volume_zscore": 3,
 }
-INPUT_TABLES = ("bar_feed", "ticker_meta", "universes", "feed_lines")
+INPUT_TABLES = ("bar_feed", "ticker_meta", "universes", "feed_lines", "run_requests", "vendor_bars")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
