@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quantlake import jobs, schemas
 from quantlake.operators.quality import QualityGateError
+from quantlake.plans import incremental
 from quantlake.plans import warehouse as wh
 from quantlake.plans.daily_run import RunLayout, run_daily_warehouse
 from quantlake.plans.incremental import build_lake, published_layout, read_lake_table, refresh_lake, stored_table
+from quantlake.session import materialize
 
 
 def _clean_feed(spark, data_dir):
@@ -159,3 +161,19 @@ def test_refresh_empties_a_bucket_whose_ticker_loses_every_bar(spark, scratch_di
         a = sorted(map(tuple, read_lake_table(spark, inc, name).collect()), key=str)
         b = sorted(map(tuple, read_lake_table(spark, full, name).collect()), key=str)
         assert a == b, name
+
+
+def test_lakes_store_each_bar_once_per_table(spark, sf0001, scratch_dir, monkeypatch):
+    """No bars are written beside the lake: not the staging table, nor rows that a table gets anyway."""
+    written = []
+    monkeypatch.setattr(incremental, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    feed, meta, run_time = jobs.read_feed(spark, sf0001), jobs.read_meta(spark, sf0001), dt.datetime(2027, 1, 2)
+    cutoff = dt.datetime(2025, 6, 1)
+    build_lake(spark, feed.where(F.col("ingested_at") < cutoff), meta, scratch_dir, run_time, buckets=3)
+    refresh_lake(spark, feed.where(F.col("ingested_at") >= cutoff), meta, scratch_dir, run_time)
+    assert written and not {"staging", "current_bars", "fact_daily_prices"} & set(written)
+    layout = published_layout(spark, scratch_dir)
+    for name in ("current_bars", "fact_daily_prices"):
+        for entry in (r for r in layout if r["table_name"] == name):
+            rows = spark.read.parquet(entry["path"])
+            assert {r[0] for r in rows.select(incremental.ticker_bucket(3)).distinct().collect()} == {entry["bucket"]}
