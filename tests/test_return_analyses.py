@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -94,3 +95,13 @@ def test_equal_returns_and_few_common_days_have_no_correlation():
     draw[2, :11] = np.nan
     found, days = peers.correlations(draw, draw)
     assert np.isnan(found[0, 1]) and np.isnan(found[0, 2]) and found[0, 0] == pytest.approx(1) and days[0, 2] == 29
+
+
+def test_correlations_need_little_more_memory_than_the_returns():
+    draw = np.random.default_rng(3).normal(size=(20, 50_000))
+    tracemalloc.start()
+    found, _ = peers.correlations(draw, draw)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, np.corrcoef(draw), atol=1e-12)
+    assert most < 2 * draw.nbytes
