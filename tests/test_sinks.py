@@ -64,3 +64,12 @@ def test_staging_and_extract_take_the_listed_sector(spark, scratch_dir):
 def test_run_folders_never_collide(scratch_dir):
     t = dt.datetime(2021, 1, 1, 8, 0)
     assert sinks.run_folder(scratch_dir, "raw", t) != sinks.run_folder(scratch_dir, "raw", t)
+
+
+def test_staging_csv_is_compressed_and_reads_back(spark, scratch_dir):
+    raw = _raw(spark)
+    folder = sinks.save_staging_csv(raw, scratch_dir, dt.datetime(2021, 1, 1))
+    files = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    back = sinks.read_csv(spark, folder, schemas.RAW_BARS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
