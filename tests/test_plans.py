@@ -26,3 +26,17 @@ def test_projection_prunes_the_scan(spark, sf0001):
 
     plan = _plan(jobs.extract_summary(spark, sf0001))
     assert "ReadSchema: struct<ticker:string>" in plan
+
+
+def test_features_of_the_feed_shuffle_the_bars_once(spark, sf0001):
+    from quantlake import jobs
+
+    assert _plan(jobs.features(spark, sf0001)).count("Exchange hashpartitioning") == 1
+
+
+def test_features_are_not_sorted_once_they_are_computed(spark, sf0001):
+    from quantlake import jobs
+
+    # The plan is printed from its end: the last sort moves the bars, before any rolling value exists.
+    last_sort = _plan(jobs.features(spark, sf0001)).split("Sort [")[0]
+    assert "stddev_samp" in last_sort and "sma_10" in last_sort
