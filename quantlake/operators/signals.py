@@ -1,8 +1,8 @@
 """Latest-bar snapshot and trading signals per ticker.
 
-The newest bar of each ticker is picked with a window over the ticker's rows
-(no aggregation, no extra shuffle: the feature table is already partitioned
-by ticker). Signal rules:
+The newest bar of each ticker is picked with an aggregate. Over stored features
+only one row a ticker and task is shuffled, over features just computed none, since
+those are partitioned by ticker. Signal rules:
 
 * MACD: bullish when the latest MACD is above zero (a sign test, with a
   5e-10 tolerance for floating-point noise), else bearish;
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions import round_to, whole
+from quantlake.functions import round_to
 from quantlake.functions.numeric import TIE_TOLERANCE
 
 SNAPSHOT_COLUMNS = (
@@ -31,17 +31,13 @@ SIGNAL_COLUMNS = (
 
 
 def latest_rows(features: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
-    """Each ticker's newest bar, with ``anomaly_days`` over its whole history."""
-    part = whole(per)
+    """What the signals need of each ticker's newest bar, with ``anomaly_days`` over its whole history."""
+    newest = F.max_by(F.struct("date", "close", "rsi_14", "rsi_signal", "macd", "bb_pct_rank"), "date")
     return (
-        features.withColumns(
-            {
-                "_last_date": F.max("date").over(part),
-                "anomaly_days": F.sum("is_any_anomaly").over(part).cast("bigint"),
-            }
-        )
-        .where(F.col("date") == F.col("_last_date"))
-        .drop("_last_date")
+        features.groupBy(*per, "ticker")
+        .agg(newest.alias("_newest"), F.sum("is_any_anomaly").cast("bigint").alias("anomaly_days"))
+        .where(F.col("_newest").isNotNull())
+        .select(*per, "ticker", "_newest.*", "anomaly_days")
     )
 
 

@@ -40,3 +40,12 @@ def test_features_are_not_sorted_once_they_are_computed(spark, sf0001):
     # The plan is printed from its end: the last sort moves the bars, before any rolling value exists.
     last_sort = _plan(jobs.features(spark, sf0001)).split("Sort [")[0]
     assert "stddev_samp" in last_sort and "sma_10" in last_sort
+
+
+def test_signals_over_stored_features_shuffle_a_row_per_ticker(spark, sf0001):
+    from quantlake import jobs
+    from quantlake.operators.signals import signal_table
+    from quantlake.session import materialize
+
+    plan = _plan(signal_table(materialize(jobs.features(spark, sf0001))))
+    assert "Window" not in plan and "partial_max_by" in plan.split("Exchange hashpartitioning")[1]
