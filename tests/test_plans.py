@@ -34,6 +34,13 @@ def test_features_of_the_feed_shuffle_the_bars_once(spark, sf0001):
     assert _plan(jobs.features(spark, sf0001)).count("Exchange hashpartitioning") == 1
 
 
+def test_features_are_computed_in_all_shuffle_partitions(spark, sf0001):
+    """Joined into fewer, larger partitions, the bars would not fit in a task's memory on large feeds."""
+    from quantlake import jobs
+
+    assert jobs.features(spark, sf0001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_features_are_not_sorted_once_they_are_computed(spark, sf0001):
     from quantlake import jobs
 
